@@ -51,10 +51,14 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
+def clean_fields(text: Column) -> Column:
+    """All fields of a line, each unquoted and NULL when empty, computed once per line."""
+    return F.transform(split_fields(text), lambda f: F.nullif(unquote(f), F.lit("")))
+
+
 def raw_field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based), unquoted, NULL when missing or empty."""
-    value = unquote(F.get(fields, index))
-    return F.nullif(value, F.lit(""))
+    """Field ``index`` (0-based) of an array from :func:`clean_fields`; NULL when missing."""
+    return F.get(fields, index)
 
 
 def parse_timestamp(text: Column) -> Column:

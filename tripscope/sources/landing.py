@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> D
 
     ``keep`` names landing columns (``shard``, ``line_no``, ``landed_at``) to carry along.
     """
-    rows = data_lines(lines).withColumn(_FIELDS, csv_lines.split_fields(F.col(_TEXT)))
+    rows = data_lines(lines).select(*keep, csv_lines.clean_fields(F.col(_TEXT)).alias(_FIELDS))
     return rows.select(*csv_lines.typed_fields(F.col(_FIELDS), layout), *keep)
 
 
@@ -58,22 +58,23 @@ def validate_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = ("sha
 
     A line is valid when it has exactly ``len(layout)`` fields and every non-empty
     field parses. ``reason`` names the field count or the unparsable columns.
+    Typed fields are computed once; the checks compare them with the raw text.
     """
     n = len(layout)
-    rows = data_lines(lines).withColumn(_FIELDS, csv_lines.split_fields(F.col(_TEXT)))
+    names = [name for name, _ in layout]
+    rows = data_lines(lines).select(*keep, "line", csv_lines.clean_fields(F.col(_TEXT)).alias(_FIELDS))
+    typed = rows.select(*csv_lines.typed_fields(F.col(_FIELDS), layout), *keep, "line", _FIELDS)
     n_fields = F.size(F.col(_FIELDS))
-    flags = csv_lines.unparsable_fields(F.col(_FIELDS), layout)
+    flags = [
+        (name, csv_lines.raw_field(F.col(_FIELDS), i).isNotNull() & F.col(name).isNull())
+        for i, (name, dtype) in enumerate(layout)
+        if not isinstance(dtype, T.StringType)
+    ]
     bad_names = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
     reason = F.when(n_fields != n, F.format_string(f"expected {n} fields, found %d", n_fields)).when(
         bad_names != "", F.concat(F.lit("unparsable: "), bad_names)
     )
-    return rows.select(
-        *csv_lines.typed_fields(F.col(_FIELDS), layout),
-        *keep,
-        F.col("line"),
-        reason.isNull().alias("is_valid"),
-        reason.alias("reason"),
-    )
+    return typed.select(*names, *keep, "line", reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
 def valid_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ("shard", "line_no")) -> DataFrame:
