@@ -8,21 +8,26 @@ downstream work starts from the written files, not from a recomputation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _norm(path: str) -> str:
-    path = str(path).rstrip("/")
-    return path[len("file:") :] if path.startswith("file:") else path
+def _norm(path: str) -> tuple[str, str]:
+    """(host, path) of a location; local paths and ``file:`` URIs compare equal."""
+    parts = urlparse(str(path))
+    scheme = parts.scheme if len(parts.scheme) > 1 else ""
+    location = (parts.path if scheme else str(path)).rstrip("/") or "/"
+    return ("" if scheme in ("", "file") else f"{scheme}://{parts.netloc}", location)
 
 
 def check_target_outside_inputs(df: DataFrame, target: str) -> None:
     """Refuse to overwrite a folder the DataFrame itself reads from."""
-    root = _norm(target) + "/"
+    host, root = _norm(target)
     for f in df.inputFiles():
-        if _norm(f).startswith(root) or _norm(f) == root[:-1]:
+        f_host, f_path = _norm(f)
+        if f_host == host and (f_path == root or f_path.startswith(root + "/")):
             raise ValueError(f"target {target} contains input file {f}; overwriting it would delete the input")
 
 
