@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripscope.schemas import TRIP_KEY
 
-# The reference sample share, 0.5 %.
+# Default sample share, 0.5 %.
 DEFAULT_FRACTION = 0.005
 _HASH_SPACE = 2**32
 

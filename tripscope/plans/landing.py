@@ -32,7 +32,7 @@ from tripscope.schemas import (
 )
 from tripscope.sources import landing, sinks, tables
 
-# The reference's file cap in its conversion test.
+# Default number of files taken by the capped conversion.
 DEFAULT_FILE_CAP = 2
 
 
