@@ -272,7 +272,7 @@ def prepare_datasets_to(
     """Convert all trip and fare files, then sample each full dataset; returns the trip sample.
 
     Writes ``trips``, ``fares``, ``trips_sample`` and ``fares_sample`` under ``root``.
-    The two samples are drawn independently, as in the original preparation step.
+    The two samples are drawn independently; see the keyed sample for pairs kept together.
     """
     trips = ingest_shards_to(trip_lines, KIND_TRIP, f"{root}/trips")
     fares = ingest_shards_to(fare_lines, KIND_FARE, f"{root}/fares")
