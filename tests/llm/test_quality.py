@@ -1,0 +1,52 @@
+"""Quality rules: counts equal to a plain count, and verdicts on clear cases."""
+
+from __future__ import annotations
+
+import random
+import re
+
+from tripscope.llm import quality
+
+
+def _plain_counts(text: str) -> tuple[int, ...]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = text.split("\n")
+    again = sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) and x in lines[:i] for i, x in enumerate(lines))
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), again, len(covered)
+
+
+def _prose(rnd: random.Random, n: int) -> str:
+    return " ".join("".join(rnd.choices("etaoinshrdlucm", k=rnd.randint(2, 8))) for _ in range(n))
+
+
+def test_counts_and_verdicts(documents):
+    rnd = random.Random(2)
+    noise = "".join(rnd.choices([chr(c) for c in range(33, 127)] + [" "] * 4, k=9000))
+    texts = {
+        1: None,
+        2: "",
+        3: "few words\nfew words\n \n ",
+        4: _prose(rnd, 400),
+        5: _prose(rnd, 6000),
+        6: " ".join(_prose(rnd, 9) + " the same long phrase in every row" for _ in range(3)) * 9,
+        7: noise,
+        8: _prose(rnd, 1500) + " " + " ".join(f"{i % 7} x{i % 3}" for i in range(9000)),
+        9: "é\xa0b # ** \x85" * 3 + "\na a a a a\n" * 2,
+        10: _prose(rnd, 55),
+    }
+    rows = [*texts.items(), (4, texts[4]), (None, "no id")]
+    found = quality.text_quality(documents(rows).withColumnRenamed("lang", "kept")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        if r.doc_id is not None:
+            want = _plain_counts(texts[r.doc_id] or "") if len(texts[r.doc_id] or "") < 20_000 else None
+            assert want is None or tuple(r)[1:6] == want, r.doc_id
+            assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+    assert {r.doc_id for r in found if r.kept} == {4, 5, 10}
+    assert not next(r for r in found if r.doc_id == 7).base_failed
+
+
+def test_empty_table(documents):
+    assert quality.text_quality(documents([])).count() == 0
