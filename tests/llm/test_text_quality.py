@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tripscope.llm import quality
+from tripscope.llm import text_quality
 
 
 def _plain_counts(text: str) -> tuple[int, ...]:
@@ -37,7 +37,7 @@ def test_counts_and_verdicts(documents):
         10: _prose(rnd, 55),
     }
     rows = [*texts.items(), (4, texts[4]), (None, "no id")]
-    found = quality.text_quality(documents(rows).withColumnRenamed("lang", "kept")).collect()
+    found = text_quality.text_quality(documents(rows).withColumnRenamed("lang", "kept")).collect()
     assert len(found) == len(rows)
     for r in found:
         if r.doc_id is not None:
@@ -49,4 +49,4 @@ def test_counts_and_verdicts(documents):
 
 
 def test_empty_table(documents):
-    assert quality.text_quality(documents([])).count() == 0
+    assert text_quality.text_quality(documents([])).count() == 0
