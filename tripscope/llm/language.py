@@ -35,6 +35,7 @@ UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 2000
 ENTRIES = 30_000
 LONGEST_SEQUENCE = 5
+MIN_SCORE = 0.5
 # Of four parts of the documents by a checksum of their id, the one held out of training.
 PARTS, HELD_OUT_PART = 4, 2
 
@@ -154,6 +155,20 @@ def classify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return texts.mapInArrow(predict, f"id {texts.schema['id'].dataType.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is recognised with at least ``min_score``, in one pass without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(shared.value)
+        for b in slices(batches):
+            found = [scorer.classify(t or "") for t in b.column(at).to_pylist()]
+            yield b.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(id_col: str = "doc_id"):
     """Whether a document belongs to the part that training never sees."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % PARTS == HELD_OUT_PART, F.lit(False))
