@@ -27,12 +27,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The patterns end in \z because $ also matches before a final line break.
 # Plain decimal text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Whole numbers: optional sign and digits.
-INTEGER_PATTERN = r"^[-+]?[0-9]+$"
+INTEGER_PATTERN = r"^[-+]?[0-9]+\z"
 # The one accepted timestamp layout, yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def drop_trailing_cr(line: Column) -> Column:

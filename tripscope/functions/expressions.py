@@ -47,8 +47,14 @@ def calendar_date(ts: ColumnLike) -> Column:
 
 
 def day_start(ts: ColumnLike) -> Column:
-    """The timestamp truncated to midnight."""
-    return F.date_trunc("day", _col(ts))
+    """Midnight at the start of the timestamp's day, as a wall-clock time."""
+    return _col(ts).cast("date").cast("timestamp_ntz")
+
+
+def hour_start(ts: ColumnLike) -> Column:
+    """The start of the timestamp's hour, as a wall-clock time."""
+    into_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(_col(ts)), F.extract(F.lit("SECOND"), _col(ts)))
+    return _col(ts) - into_hour
 
 
 def hour_of_day(ts: ColumnLike) -> Column:
@@ -95,6 +101,6 @@ def nonzero_position(lat: ColumnLike, lon: ColumnLike) -> Column:
 def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative if ``end`` is earlier).
 
-    Wall-clock difference: no time zone or daylight-saving shift is applied.
+    The difference of wall-clock readings, whatever the session's time zone.
     """
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")

@@ -30,11 +30,10 @@ def bernoulli(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int | Non
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def trip_key_text(pickup_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """``medallion|hack_license|vendor_id|pickup`` with the pickup written as text."""
-    return F.concat_ws(
-        "|", F.col("medallion"), F.col("hack_license"), F.col("vendor_id"), F.date_format("pickup_datetime", pickup_format)
-    )
+def trip_key_text() -> Column:
+    """``medallion|hack_license|vendor_id|pickup`` with the pickup as ``yyyy-MM-dd HH:mm:ss``."""
+    pickup = F.substring(F.col("pickup_datetime").cast("string"), 1, 19)
+    return F.concat_ws("|", F.col("medallion"), F.col("hack_license"), F.col("vendor_id"), pickup)
 
 
 def keyed_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
