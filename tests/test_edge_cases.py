@@ -110,10 +110,10 @@ def test_pickup_grid_checks_dropoff_only(spark):
     assert geo.dropoff_density(trips).count() == 1
 
 
-@pytest.mark.parametrize("hot_share", [0.01, 0.3])
-def test_salted_join_equals_plain_join(spark, hot_share):
+@pytest.mark.parametrize("pairs_per_task", [7, 500, 10**9])
+def test_salted_join_equals_plain_join(spark, pairs_per_task):
     left = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2)], "k string, a int")
     right = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 7), (None, 8)], "k string, b int")
-    salted = joins.salted_join(left, right, ["k"], hot_share=hot_share, rows_per_bucket=7)
+    salted = joins.salted_join(left, right, ["k"], pairs_per_task=pairs_per_task)
     plain = left.join(right, "k")
     assert sorted(map(tuple, salted.select("k", "a", "b").collect())) == sorted(map(tuple, plain.select("k", "a", "b").collect()))
