@@ -10,6 +10,8 @@ a fresh folder of the session's shared work root (see :mod:`tripscope.workspace`
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +34,8 @@ from tripscope.schemas import (
 )
 from tripscope.sources import landing, sinks, tables
 
-# Default number of files taken by the capped conversion.
-DEFAULT_FILE_CAP = 2
+# Number of files that the capped conversion job takes.
+CAPPED_FILES = 2
 
 
 # ---------------------------------------------------------------- ingest
@@ -50,15 +52,41 @@ def ingest_shards_to(lines: DataFrame, kind: str, target: str) -> DataFrame:
     return sinks.write_and_read(ingest_shards(lines, kind), target).select(*schema.fieldNames())
 
 
-def validated_ingest_to(lines: DataFrame, kind: str, target: str, quarantine_target: str) -> DataFrame:
-    """Write well-formed lines as typed rows and malformed lines to a quarantine table.
+def validated_ingest_to(lines: DataFrame, kind: str, target: str) -> DataFrame:
+    """Write every checked data line once, well-formed and malformed ones in folders of their own.
 
-    Both outputs apply the same deterministic check to each line, so every data
-    line lands in exactly one of them. Returns the valid rows with ``shard`` and ``line_no``.
+    Returns the valid rows with ``shard`` and ``line_no``; :func:`quarantined` reads the others.
     """
     layout = landing.layout_of(kind)
-    sinks.write_parquet(landing.quarantine(lines, layout), quarantine_target)
-    return sinks.write_and_read(landing.valid_rows(lines, layout, keep=("shard", "line_no")), f"{target}/valid")
+    checked = landing.validate_lines(lines, layout, keep=("shard", "line_no"))
+    text = F.when(~F.col("is_valid"), F.col("line"))
+    sinks.write_parquet(checked.withColumn("line", text), target, partition_by=["is_valid"])
+    valid = sinks.read_parquet(lines.sparkSession, target, _checked_schema(kind)).where("is_valid")
+    return valid.select(*[n for n, _ in layout], "shard", "line_no")
+
+
+def quarantined(spark: SparkSession, kind: str, target: str) -> DataFrame:
+    """The malformed lines of a validated ingest: ``shard``, ``line_no``, ``line`` and ``reason``."""
+    return sinks.read_parquet(spark, target, _checked_schema(kind)).where("not is_valid").select("shard", "line_no", "line", "reason")
+
+
+def _checked_schema(kind: str) -> T.StructType:
+    fields = [*landing.layout_of(kind), ("shard", T.StringType()), ("line_no", T.LongType()), ("line", T.StringType()), ("reason", T.StringType()), ("is_valid", T.BooleanType())]
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+def quarantine_reasons(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFrame:
+    """Malformed landed lines per file and reason: a wrong number of fields, or the leftmost field that does not parse."""
+
+    def bad(lines: DataFrame, kind: str) -> DataFrame:
+        found = F.regexp_extract("reason", "found ([0-9]+)", 1).try_cast("int")
+        column = F.substring_index(F.regexp_replace("reason", "^unparsable: ", ""), ",", 1)
+        n = len(landing.layout_of(kind))
+        short = F.when(found < n, "too_few_fields").when(found > n, "too_many_fields").otherwise(F.concat(F.lit("bad_"), column))
+        return landing.quarantine(lines, landing.layout_of(kind)).select("shard", F.lit(kind).alias("kind"), short.alias("reason"))
+
+    both = bad(trip_lines, KIND_TRIP).unionByName(bad(fare_lines, KIND_FARE))
+    return both.groupBy("shard", "kind", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def dataset_name(shard: F.Column) -> F.Column:
@@ -92,11 +120,11 @@ def first_files(lines: DataFrame, cap: int | None) -> DataFrame:
     if cap < 1:
         raise ValueError(f"file cap must be at least 1, got {cap}")
     chosen = lines.select("shard").distinct().orderBy("shard").limit(cap)
-    return lines.join(F.broadcast(chosen), "shard", "left_semi")
+    return lines.join(chosen, "shard", "left_semi")
 
 
-def convert_shards_capped_to(lines: DataFrame, target: str, cap: int | None = DEFAULT_FILE_CAP, kind: str = KIND_TRIP) -> DataFrame:
-    """Convert at most ``cap`` landed files, in ascending path order, into one dataset."""
+def convert_shards_capped_to(lines: DataFrame, target: str, cap: int | None = None, kind: str = KIND_TRIP) -> DataFrame:
+    """Convert at most ``cap`` landed files (all if None), in ascending path order, into one dataset."""
     return ingest_shards_to(first_files(lines, cap), kind, target)
 
 
@@ -145,7 +173,8 @@ def shard_load_audit(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFrame:
     lines = landing.with_line_text(_tagged(trip_lines, fare_lines))
     header, blank = landing.is_header(), landing.is_blank()
     data = ~header & ~blank
-    per_text = lines.groupBy("shard", "kind", "_text").agg(
+    # A digest stands for the text, so long lines are not shuffled.
+    per_text = lines.groupBy("shard", "kind", F.sha2("_text", 256)).agg(
         F.count_if(data).alias("_data"), F.min("line_no").alias("_first"),
         F.count_if(header).alias("_header"), F.count_if(blank).alias("_blank"),
     )
@@ -212,12 +241,11 @@ def resume_load(history: DataFrame, lines: DataFrame, log: DataFrame, kind: str,
     own_log_path, loads_path = f"{store}/log", f"{store}/loads"
     own_log = _read_or_empty(spark, own_log_path, LOAD_LOG_SCHEMA)
     todo = files_to_load(lines, log.select("shard", "landed_at", "loaded_at").unionByName(own_log))
-    # The file list is frozen before writing, so the log entries name exactly the
-    # files whose rows were committed. It holds one small row per file.
-    pending = todo.collect()
-    if pending:
-        todo_df = spark.createDataFrame(pending, todo.schema)
-        rows = landing.parse_lines(lines.join(F.broadcast(todo_df), ["shard", "landed_at"], "left_semi"), layout, keep=("shard",))
+    # The file list is written down first, so the log entries name exactly the
+    # files whose rows were committed.
+    todo_df = sinks.write_and_read(todo, f"{store}/pending/{uuid.uuid4().hex}")
+    if not todo_df.isEmpty():
+        rows = landing.parse_lines(lines.join(todo_df, ["shard", "landed_at"], "left_semi"), layout, keep=("shard",))
         sinks.write_parquet(rows, loads_path, partition_by=["shard"], mode="overwrite", dynamic_partitions=True)
         entries = todo_df.select("shard", "landed_at", F.localtimestamp().alias("loaded_at"))
         sinks.write_parquet(entries, own_log_path, mode="append")
@@ -237,8 +265,8 @@ def upsert_by_trip_key(history: DataFrame, landed_valid: DataFrame, columns: lis
     Landed rows beat stored ones; among landed rows the latest ``landed_at``, then
     the greatest ``shard``, then the greatest ``line_no`` wins; among stored rows
     the greatest row in column order (NULLs lowest). Rows with a NULL key part are
-    left out. One aggregation of ``max`` over an ordering struct, so no sort of
-    whole key groups is needed.
+    left out. One aggregation of ``max`` over an ordering struct picks the winners,
+    and combines before rows are shuffled.
     """
     null_ts = F.lit(None).cast("timestamp_ntz")
     stored = history.select(
@@ -293,21 +321,19 @@ def ingest_fare_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_trip_shards_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_dir(spark, "trips_validated")
-    return validated_ingest_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, root, f"{root}/quarantine")
+    return validated_ingest_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, workspace.run_dir(spark, "trips_validated"))
 
 
 def ingest_fare_shards_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_dir(spark, "fares_validated")
-    return validated_ingest_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, root, f"{root}/quarantine")
+    return validated_ingest_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, workspace.run_dir(spark, "fares_validated"))
 
 
 def convert_shards_each_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_shards_each_to(tables.landed_trip_lines(spark, data_dir), workspace.run_dir(spark, "trip_files_each"))
 
 
-def convert_shards_capped_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return convert_shards_capped_to(tables.landed_trip_lines(spark, data_dir), workspace.run_dir(spark, "trip_files_capped"))
+def convert_shards_capped_job(spark: SparkSession, data_dir: str, cap: int | None = CAPPED_FILES) -> DataFrame:
+    return convert_shards_capped_to(tables.landed_trip_lines(spark, data_dir), workspace.run_dir(spark, "trip_files_capped"), cap)
 
 
 def list_landed_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,20 +346,26 @@ def shard_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_load_audit(tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir))
 
 
+def quarantine_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_reasons(tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir))
+
+
 def late_landed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_landed_rows(tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir))
 
 
-def resume_trip_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_trip_load_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Resume the trip load whose state is in ``store``; without one, start a load of its own."""
     lines = tables.landed_trip_lines(spark, data_dir)
     log = tables.load_log(spark, data_dir)
-    return resume_load(tables.trips(spark, data_dir), lines, log, KIND_TRIP, workspace.run_dir(spark, "trip_loads"))
+    return resume_load(tables.trips(spark, data_dir), lines, log, KIND_TRIP, store or workspace.run_dir(spark, "trip_loads"))
 
 
-def resume_fare_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_fare_load_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Resume the fare load whose state is in ``store``; without one, start a load of its own."""
     lines = tables.landed_fare_lines(spark, data_dir)
     log = tables.load_log(spark, data_dir)
-    return resume_load(tables.fares(spark, data_dir), lines, log, KIND_FARE, workspace.run_dir(spark, "fare_loads"))
+    return resume_load(tables.fares(spark, data_dir), lines, log, KIND_FARE, store or workspace.run_dir(spark, "fare_loads"))
 
 
 def upsert_trips_by_trip_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,9 +390,12 @@ def prepare_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sample_trips_bernoulli_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sample = sampling.bernoulli(tables.trips(spark, data_dir))
-    return sinks.write_and_read(sample, workspace.run_dir(spark, "trip_sample"))
+def sample_trips_bernoulli_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, fraction: float = sampling.DEFAULT_FRACTION, seed: int | None = None
+) -> DataFrame:
+    """Write a random share of the trips to ``target``, replacing it; without one, to a folder of its own."""
+    sample = sampling.bernoulli(tables.trips(spark, data_dir), fraction, seed)
+    return sinks.write_and_read(sample, target or workspace.run_dir(spark, "trip_sample"))
 
 
 def sample_pairs_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +421,7 @@ def sample_trips_stratified_by_month_job(spark: SparkSession, data_dir: str, k:
 _DUCK_TYPES = {"string": None, "float": "FLOAT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 _DUCK_DECIMAL = r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _DUCK_INTEGER = r"[-+]?[0-9]+"
-_DUCK_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DUCK_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
 
 
 def _duck_field(i: int) -> str:
@@ -435,7 +470,7 @@ CONVERT_SHARDS_EACH_SQL = f"SELECT regexp_replace(shard, '\\.csv$', '') AS datas
 
 CONVERT_SHARDS_CAPPED_SQL = f"""
 SELECT {_TRIP_LIST} FROM {_TRIP_PARSED}
-WHERE shard IN (SELECT DISTINCT shard FROM trip_data_landed ORDER BY shard LIMIT {DEFAULT_FILE_CAP})
+WHERE shard IN (SELECT DISTINCT shard FROM trip_data_landed ORDER BY shard LIMIT {CAPPED_FILES})
 """
 
 LIST_LANDED_SHARDS_SQL = """
@@ -530,3 +565,24 @@ WHERE {_KEY_PRESENT}
   AND CAST(('0x' || substr(md5(medallion || '|' || hack_license || '|' || vendor_id || '|'
                                || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S')), 1, 8)) AS BIGINT) < 21474836
 """
+
+
+def _quarantine_reasons_sql(table: str, kind: str, layout) -> str:
+    bad = " ".join(
+        f"WHEN {_duck_field(i)} IS NOT NULL AND ({_duck_value(_duck_field(i), t.simpleString())}) IS NULL THEN 'bad_{n}'"
+        for i, (n, t) in enumerate(layout)
+        if t.simpleString() != "string"
+    )
+    return f"""
+SELECT shard, '{kind}' AS kind, CASE WHEN len(fields) < {len(layout)} THEN 'too_few_fields' WHEN len(fields) > {len(layout)} THEN 'too_many_fields' {bad} END AS reason
+FROM (SELECT shard, string_split(txt, ',') AS fields
+      FROM (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS txt FROM {table})
+      WHERE line_no <> 1 AND txt <> '')"""
+
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT shard, kind, reason, count(*) AS lines
+FROM ({_quarantine_reasons_sql("trip_data_landed", "trip", TRIP_FIELDS)}
+      UNION ALL {_quarantine_reasons_sql("trip_fare_landed", "fare", FARE_FIELDS)})
+WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
