@@ -26,9 +26,16 @@ def _trim(t: DataFrame) -> DataFrame:
     return travel.trim_outliers(t, travel.iqr_fences(travel.trip_quartiles(t)))
 
 
-# Every analysis recomputed by the schedule, as a function of (trips, fares).
+# Every analysis recomputed by the schedule, as a function of (trips, fares). The join of
+# each cab's trips with all its fares is left out: fare_by_distance holds what it is for.
 ANALYSES: dict[str, Analysis] = {
     "table_profile": lambda t, f: quality.table_profile(t),
+    "column_null_profile": lambda t, f: quality.column_null_profile(t),
+    "duplicate_row_report": lambda t, f: quality.duplicate_row_report({"trip_data": t, "trip_fare": f}),
+    "payment_avg_total": lambda t, f: payments.payment_avg_total(f),
+    "payment_counts": lambda t, f: payments.payment_counts(f),
+    "payment_share": lambda t, f: payments.payment_share(f),
+    "fare_amount_consistency": lambda t, f: payments.fare_amount_consistency(f),
     "payment_summary": lambda t, f: payments.payment_summary(f),
     "payment_mix_by_month": lambda t, f: payments.payment_mix_by_month(f),
     "payment_mix_by_hour": lambda t, f: payments.payment_mix_by_hour(f),
@@ -40,16 +47,27 @@ ANALYSES: dict[str, Analysis] = {
     "demand_by_weekday_hour": lambda t, f: demand.demand_by_weekday_hour(t),
     "daily_trip_summary": lambda t, f: demand.daily_trip_summary(t),
     "cab_daily_activity": lambda t, f: demand.cab_daily_activity(t),
+    "distinct_cabs_per_day_approx": lambda t, f: demand.distinct_cabs_per_day_approx(t),
     "distinct_drivers_per_month": lambda t, f: demand.distinct_drivers_per_month(t),
     "vendor_summary": lambda t, f: demand.vendor_summary(t),
     "passenger_count_distribution": lambda t, f: demand.passenger_count_distribution(t),
     "top_cabs_by_trips_per_month": lambda t, f: demand.top_cabs_by_trips_per_month(t),
     "trip_quartiles": lambda t, f: travel.trip_quartiles(t),
+    "trip_quartiles_approx": lambda t, f: travel.trip_quartiles_approx(t),
+    "iqr_fences": lambda t, f: travel.iqr_fences(travel.trip_quartiles(t)),
+    "trim_outlier_trips": lambda t, f: _trim(t),
+    "travel_time_by_distance_approx": lambda t, f: travel.travel_time_by_distance(
+        travel.trim_outliers(t, travel.iqr_fences(travel.trip_quartiles_approx(t)))
+    ),
+    "trip_time_quantiles_by_hour_approx": lambda t, f: travel.trip_time_quantiles_by_hour_approx(t),
+    "trip_time_consistency": lambda t, f: travel.trip_time_consistency(t),
     "travel_time_by_distance": lambda t, f: travel.travel_time_by_distance(_trim(t)),
     "pace_by_hour": lambda t, f: travel.pace_by_hour(t),
     "pace_by_hour_pooled": lambda t, f: travel.pace_by_hour_pooled(t),
     "pace_by_weekday_hour": lambda t, f: travel.pace_by_weekday_hour(t),
     "pickup_density": lambda t, f: geo.pickup_density(t),
+    "pickup_density_validated": lambda t, f: geo.pickup_density_validated(t),
+    "pickup_hotspot_clusters": lambda t, f: geo.pickup_hotspot_clusters(t),
     "dropoff_density": lambda t, f: geo.dropoff_density(t),
     "top_pickup_cells_by_hour": lambda t, f: geo.top_pickup_cells_by_hour(t),
     "od_flows": lambda t, f: geo.od_flows(t),
@@ -58,8 +76,13 @@ ANALYSES: dict[str, Analysis] = {
     "fare_moving_average": lambda t, f: fares.fare_moving_average(fares.fare_by_distance(t, f)),
     "median_fare_by_distance": fares.median_fare_by_distance,
     "fare_by_rate_code": fares.fare_by_rate_code,
+    "fare_linear_fit": fares.fare_linear_fit,
+    "trips_with_fares": fares.trip_fare_pairs,
+    "trips_without_fares": fares.trips_without_fares,
+    "fares_without_trips": fares.fares_without_trips,
     "trip_fare_reconciliation_by_month": fares.trip_fare_reconciliation_by_month,
     "trip_key_conflicts": lambda t, f: quality.trip_key_conflicts(t),
+    "cab_idle_gaps": lambda t, f: activity.cab_idle_gaps(t),
     "driver_shifts": lambda t, f: activity.driver_shifts(t),
     "derive_trip_features": lambda t, f: features.derive_trip_features(t),
 }
@@ -88,7 +111,8 @@ def refresh_all_analyses(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def refresh_all_analyses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_analyses_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh everything under ``store``, resuming the loads kept there; without one, start afresh."""
     return refresh_all_analyses(
         spark,
         tables.trips(spark, data_dir),
@@ -96,5 +120,5 @@ def refresh_all_analyses_job(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.landed_trip_lines(spark, data_dir),
         tables.landed_fare_lines(spark, data_dir),
         tables.load_log(spark, data_dir),
-        workspace.run_dir(spark, "refresh"),
+        store or workspace.run_dir(spark, "refresh"),
     )

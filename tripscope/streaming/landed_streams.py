@@ -31,6 +31,9 @@ from tripscope.schemas import FARE_FIELDS, FARE_PAYMENT_COLUMNS, LANDED_SCHEMA,
 from tripscope.sources import landing, sinks
 
 _EPOCH = "1970-01-01 00:00:00"
+# How far a landed pickup may lie behind the latest one: files hold a month of
+# pickups and rows up to 40 days older, and a file may itself land days late.
+MAX_DELAY = "100 days"
 
 
 def landed_line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,12 +47,12 @@ def landed_line_stream(spark: SparkSession, folder: str, files_per_trigger: int
 
 def event_instant(ntz: Column) -> Column:
     """A wall-clock ``timestamp_ntz`` as the same reading on a UTC clock (event-time column)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz))
+    secs = (ntz - F.lit(_EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(24, 6)")
+    return F.timestamp_micros((secs * 1_000_000).cast("bigint"))
 
 
-def wall_clock(instant: Column) -> Column:
-    """Inverse of :func:`event_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+def _hour_later(ntz: Column) -> Column:
+    return ntz + F.expr("INTERVAL 1 HOUR")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -131,10 +134,10 @@ class _HourlyWatermarkCounter:
         prev_windows = self._read(spark, "windows", batch_id - 1, window_schema) if batch_id > 0 else None
 
         rows = landing.valid_rows(batch, TRIP_FIELDS, keep=()).where(F.col("pickup_datetime").isNotNull())
-        rows = rows.select("pickup_datetime", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("window_start"))
+        rows = rows.select("pickup_datetime", X.hour_start("pickup_datetime").alias("window_start"))
         if prev_max is not None:
             watermark = _ntz(prev_max) - F.expr(f"INTERVAL {self.delay_secs} SECONDS")
-            counted = rows.where(F.timestamp_add("HOUR", F.lit(1), F.col("window_start")) > watermark)
+            counted = rows.where(_hour_later(F.col("window_start")) > watermark)
         else:
             counted = rows
         fresh = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("trips"))
@@ -149,7 +152,7 @@ class _HourlyWatermarkCounter:
         if new_max is not None:
             closed_before = _ntz(prev_max) if prev_max is not None else None
             new_wm = _ntz(new_max) - F.expr(f"INTERVAL {self.delay_secs} SECONDS")
-            end = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
+            end = _hour_later(F.col("window_start"))
             closing = end <= new_wm
             if closed_before is not None:
                 closing = closing & (end > closed_before - F.expr(f"INTERVAL {self.delay_secs} SECONDS"))
@@ -174,7 +177,7 @@ def stream_pickups_by_hour(
     last = latest.agg(F.max("batch")).scalar()
     final = latest.where(F.col("batch") == last)
     return final.select(
-        "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "trips"
+        "window_start", _hour_later(F.col("window_start")).alias("window_end"), "trips"
     )
 
 
@@ -184,14 +187,15 @@ def stream_match_fares_to_trips(
     fare_folder: str,
     table: str,
     checkpoint: str,
-    max_delay: str = "45 days",
+    max_delay: str = MAX_DELAY,
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Pair landed fares with landed trips of the same trip key, each pair emitted once.
 
     Both sides carry an event-time watermark of ``max_delay`` on the pickup time,
     and the join requires equal pickups, so Spark drops join state once the
-    watermark has passed it.
+    watermark has passed it. A pair further apart than ``max_delay`` in the
+    streams' event time is lost, so the delay must cover the latest rows.
     """
 
     def side(folder: str, layout, prefix: str) -> DataFrame:
