@@ -12,6 +12,7 @@ from tripscope.functions import expressions as X
 from tripscope.operators import joins
 from tripscope.plans import demand, fares, geo, travel
 from tripscope.schemas import FARE_SCHEMA, TRIP_SCHEMA
+from tripscope.sources import tables
 
 
 def trips_of(spark, rows):
@@ -117,3 +118,13 @@ def test_salted_join_equals_plain_join(spark, pairs_per_task):
     salted = joins.salted_join(left, right, ["k"], pairs_per_task=pairs_per_task)
     plain = left.join(right, "k")
     assert sorted(map(tuple, salted.select("k", "a", "b").collect())) == sorted(map(tuple, plain.select("k", "a", "b").collect()))
+
+
+def test_hotspots_lie_in_the_city_and_lose_no_trip(spark, sf_dir):
+    trips = tables.trips(spark, sf_dir)
+    rows = geo.pickup_hotspot_clusters(trips).collect()
+    spots = [r for r in rows if r.hotspot != geo.OUTSIDE]
+    located = trips.where(X.nonzero_position("pickup_latitude", "pickup_longitude")).count()
+    assert sum(r.trips for r in rows) == located
+    assert len(spots) == 8 and max(r.trips for r in spots) < 0.8 * located
+    assert all(40 < r.center_lat < 42 and -75 < r.center_lon < -72 for r in spots)

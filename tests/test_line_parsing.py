@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripscope.functions import csv_lines
 from tripscope.schemas import LANDED_SCHEMA
 from tripscope.sources import landing
 
@@ -49,3 +52,9 @@ def test_validation_splits_lines_exactly(spark):
     assert "pickup_datetime" in checked[3].reason and "fare_amount" in checked[3].reason
     data_lines = landing.data_lines(lines).count()
     assert landing.valid_rows(lines, landing.layout_of("fare")).count() + landing.quarantine(lines, landing.layout_of("fare")).count() == data_lines
+
+
+def test_impossible_seconds_and_line_breaks_do_not_parse(spark):
+    texts = spark.createDataFrame([("2013-12-01 10:15:60", "5\r"), ("2013-12-01 10:15:59", "5"), ("2013-12-01 10:15:59\n", "5\n")], "t string, n string")
+    rows = texts.select(csv_lines.parse_timestamp(F.col("t")), csv_lines.parse_value(F.col("n"), T.FloatType()), csv_lines.parse_value(F.col("n"), T.IntegerType())).collect()
+    assert [[v is None for v in r] for r in rows] == [[True] * 3, [False] * 3, [True] * 3]
