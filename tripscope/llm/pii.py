@@ -108,7 +108,8 @@ def _judged(spans: DataFrame) -> DataFrame:
     possible = F.when(F.col("kind") == "card", n.between(13, 19)).otherwise(F.col("loose") | F.col("passes"))
     gazetteer = (
         F.when(F.col("kind") == "email", F.when(F.regexp_extract(F.lower("span"), "([a-z]+)$", 1).isin(MAIL_ENDINGS), 1).otherwise(-1))
-        .when(F.col("kind") == "card", F.when(F.col("digits").rlike(CARD_ISSUERS), 1).otherwise(-1))
+        # Issuer digits say little of a number whose check digit is wrong.
+        .when(F.col("kind") == "card", F.when(F.col("digits").rlike(CARD_ISSUERS), F.col("strict")).otherwise(-1))
         .when(F.col("kind") == "ip", F.when(F.col("span").rlike(RESERVED_IPS), -1).otherwise(0))
         .otherwise(F.when(F.col("digits").rlike(NO_PHONE), -1).otherwise(0))
     )
