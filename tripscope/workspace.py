@@ -6,7 +6,8 @@ executor can read it back and a lost executor loses nothing. Each run gets a
 fresh sub-folder, so a run never replaces data it did not write itself.
 
 Only when the session names no checkpoint folder at all (a local session, as in
-tests) does :func:`work_root` create a private scratch folder and register it.
+tests) does :func:`work_root` create a private scratch folder and register it. On
+a cluster it raises an error instead, since executors would not share such a folder.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"set {_CONF_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tripscope-work-")
     sc.setCheckpointDir(local)
     spark.conf.set(_CONF_KEY, local)
