@@ -104,3 +104,8 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     The difference of wall-clock readings, whatever the session's time zone.
     """
     return (_col(end) - _col(start)).cast("interval second").cast("bigint")
+
+
+def wall_seconds(ts: ColumnLike) -> Column:
+    """Seconds of a wall-clock reading since the start of 1970, with microseconds, as a decimal."""
+    return (_col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second").cast("decimal(24, 6)")

@@ -30,7 +30,6 @@ from tripscope.functions import expressions as X
 from tripscope.schemas import FARE_FIELDS, FARE_PAYMENT_COLUMNS, LANDED_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS, TRIP_KEY
 from tripscope.sources import landing, sinks
 
-_EPOCH = "1970-01-01 00:00:00"
 # How far a landed pickup may lie behind the latest one: files hold a month of
 # pickups and rows up to 40 days older, and a file may itself land days late.
 MAX_DELAY = "100 days"
@@ -47,8 +46,7 @@ def landed_line_stream(spark: SparkSession, folder: str, files_per_trigger: int
 
 def event_instant(ntz: Column) -> Column:
     """A wall-clock ``timestamp_ntz`` as the same reading on a UTC clock (event-time column)."""
-    secs = (ntz - F.lit(_EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(24, 6)")
-    return F.timestamp_micros((secs * 1_000_000).cast("bigint"))
+    return F.timestamp_micros((X.wall_seconds(ntz) * 1_000_000).cast("bigint"))
 
 
 def _hour_later(ntz: Column) -> Column:
