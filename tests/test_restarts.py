@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tripscope.plans import landing
-from tripscope.schemas import KIND_TRIP, LOAD_LOG_SCHEMA
+from tripscope.schemas import KIND_TRIP, LOAD_LOG_SCHEMA, TRIP_KEY
 from tripscope.sources import sinks, tables
 from tripscope.streaming import landed_streams
 
@@ -61,3 +61,12 @@ def test_stream_resumes_and_keeps_late_pairs(spark, tmp_path):
     _land(spark, fares, "fare_late", [FARE.format(n=7, t=late)])
     pairs = landed_streams.stream_match_fares_to_trips(spark, trips, fares, table, progress)
     assert sorted(r.medallion for r in pairs.collect()) == ["CAB0", "CAB1", "CAB2", "CAB7"]
+
+
+def test_enriched_history_places_every_fare_once_and_repeats_alike(spark, small_dir, tmp_path):
+    target = str(tmp_path / "enriched")
+    first = sorted(map(str, landing.build_enriched_history_job(spark, small_dir, target).collect()))
+    assert sorted(map(str, landing.build_enriched_history_job(spark, small_dir, target).collect())) == first
+    merged = spark.read.parquet(f"{target}/merged/fare")
+    placed = spark.read.parquet(f"{target}/history").join(merged.select(*TRIP_KEY), list(TRIP_KEY), "left_semi")
+    assert placed.count() + spark.read.parquet(f"{target}/fares_without_trips").count() == merged.count()

@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 
 from tripscope import workspace
 from tripscope.functions import expressions as X
-from tripscope.operators import sampling
+from tripscope.operators import joins, sampling
 from tripscope.plans.quality import deduplicate
 from tripscope.schemas import (
     FARE_COLUMNS,
     FARE_FIELDS,
+    FARE_PAYMENT_COLUMNS,
     FARE_SCHEMA,
     KIND_FARE,
     KIND_TRIP,
@@ -283,6 +284,28 @@ def upsert_by_trip_key(history: DataFrame, landed_valid: DataFrame, columns: lis
     return winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
+def build_enriched_history_to(
+    trips: DataFrame, fares: DataFrame, trip_lines: DataFrame, fare_lines: DataFrame, target: str
+) -> DataFrame:
+    """Merge landed trips and fares into the history and store each trip with its fare by month.
+
+    Writes under ``target``: ``history`` (partitioned by year and month of pickup),
+    ``fares_without_trips``, and ``quarantine`` with the malformed lines of both kinds.
+    Each is replaced, so running again over the same input changes nothing.
+    """
+    merged = {}
+    for kind, stored, lines in ((KIND_TRIP, trips, trip_lines), (KIND_FARE, fares, fare_lines)):
+        layout = landing.layout_of(kind)
+        sinks.write_parquet(landing.quarantine(lines, layout), f"{target}/quarantine/{kind}")
+        landed = landing.valid_rows(lines, layout, keep=("shard", "line_no", "landed_at"))
+        merged[kind] = sinks.write_and_read(upsert_by_trip_key(stored, landed, [n for n, _ in layout]), f"{target}/merged/{kind}")
+    sinks.write_parquet(joins.without_match(merged[KIND_FARE], merged[KIND_TRIP]), f"{target}/fares_without_trips")
+    dated = joins.join_on_trip_key(merged[KIND_TRIP], merged[KIND_FARE], "left").select(
+        *TRIP_COLUMNS, *FARE_PAYMENT_COLUMNS, X.year_of("pickup_datetime").alias("year"), X.month_of("pickup_datetime").alias("month")
+    )
+    return sinks.write_and_read(dated, f"{target}/history", partition_by=["year", "month"])
+
+
 # ---------------------------------------------------------------- history layout and samples
 
 
@@ -380,6 +403,15 @@ def upsert_fares_by_trip_key_job(spark: SparkSession, data_dir: str) -> DataFram
     return sinks.write_and_read(merged, workspace.run_dir(spark, "fare_history_merged"))
 
 
+def build_enriched_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the enriched history at ``target``, replacing it; without one, in a folder of its own."""
+    return build_enriched_history_to(
+        tables.trips(spark, data_dir), tables.fares(spark, data_dir),
+        tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir),
+        target or workspace.run_dir(spark, "enriched_history"),
+    )
+
+
 def partition_history_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_by_month_to(tables.trips(spark, data_dir), workspace.run_dir(spark, "trip_history_by_month"))
 
@@ -554,6 +586,13 @@ UPSERT_TRIPS_BY_TRIP_KEY_SQL = _upsert_sql("trip_data", _TRIP_PARSED, TRIP_COLUM
 
 UPSERT_FARES_BY_TRIP_KEY_SQL = _upsert_sql("trip_fare", _FARE_PARSED, FARE_COLUMNS)
 
+BUILD_ENRICHED_HISTORY_SQL = f"""
+SELECT t.*, {", ".join(f"f.{c}" for c in FARE_PAYMENT_COLUMNS)},
+       CAST(year(t.pickup_datetime) AS INT) AS "year", CAST(month(t.pickup_datetime) AS INT) AS "month"
+FROM ({UPSERT_TRIPS_BY_TRIP_KEY_SQL}) t LEFT JOIN ({UPSERT_FARES_BY_TRIP_KEY_SQL}) f
+  ON {" AND ".join(f"t.{k} = f.{k}" for k in TRIP_KEY)}
+"""
+
 PARTITION_HISTORY_BY_MONTH_SQL = """
 SELECT *, CAST(year(pickup_datetime) AS INT) AS "year", CAST(month(pickup_datetime) AS INT) AS "month"
 FROM (SELECT DISTINCT * FROM trip_data)
