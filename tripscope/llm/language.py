@@ -6,8 +6,8 @@ it. An unseen word falls back to its longest letter sequences that training has
 met. The language with the highest sum wins, and its score is its share of the
 likelihood of all languages.
 
-The model is learnt from at most ``docs_per_language`` documents per language,
-chosen by a hash of their id, and keeps at most ``entries`` words and as many
+The model is learnt from about ``docs_per_language`` documents per language (all
+if there are fewer), chosen by a hash of their id, and keeps at most ``entries`` words and as many
 sequences of each length per language, so its size does not depend on the data.
 Every document is classified as a whole.
 
@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.batches import slices
+from tripscope.llm.components import written
 from tripscope.sources.tables import read_table
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 2000
 ENTRIES = 30_000
 LONGEST_SEQUENCE = 5
+HASH_STEPS = 1 << 30
 MIN_SCORE = 0.5
 # Of four parts of the documents by a checksum of their id, the one held out of training.
 PARTS, HELD_OUT_PART = 4, 2
@@ -42,10 +44,11 @@ PARTS, HELD_OUT_PART = 4, 2
 
 @dataclass
 class LanguageModel:
-    """Per entry its log frequency in each language; entries of length 0 are words."""
+    """For words (first) and sequences of each length, the row of each entry's log frequencies by language."""
 
     languages: list[str]
-    entries: dict[tuple[int, str], np.ndarray]
+    entries: list[dict[str, int]]
+    table: np.ndarray
 
 
 def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entries: int = ENTRIES, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -53,11 +56,11 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entri
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= docs_per_language)
+    # One row per language. A hash of the id decides, so no language's documents need to be gathered or sorted.
+    shares = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id"), F.lit(HASH_STEPS)) < F.col("share") * HASH_STEPS)
     words = (
-        known.join(chosen.select("id", "lang").distinct(), ["id", "lang"], "left_semi")
-        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
+        chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
         .where("entry != ''")
         .groupBy("lang", "entry")
         .count()
@@ -72,23 +75,19 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entri
     )
     counts = words.select("lang", F.lit(0).alias("n"), "entry", "count").unionByName(sequences)
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("count"), "entry")))
-    rows = ranked.where(F.col("rank") <= entries).select("lang", "n", "entry", "count").toPandas()
-    return _model(rows)
-
-
-def _model(rows) -> LanguageModel:
-    languages = sorted(rows["lang"].unique())
-    column = {lang: i for i, lang in enumerate(languages)}
-    totals = {key: float(total) for key, total in rows.groupby(["lang", "n"])["count"].sum().items()}
+    counts = written(ranked.where(F.col("rank") <= entries).select("lang", "n", "entry", "count"), "language_counts")
+    totals = {(r.lang, r.n): r.total for r in counts.groupBy("lang", "n").agg(F.sum("count").alias("total")).collect()}
+    languages = sorted({lang for lang, _ in totals})
     # An entry not met in a language counts as half an occurrence there.
-    unseen = {n: np.log([0.5 / totals.get((lang, n), 1.0) for lang in languages]) for n in range(LONGEST_SEQUENCE + 1)}
-    entries: dict[tuple[int, str], np.ndarray] = {}
-    for lang, n, entry, count in rows.itertuples(index=False):
-        scores = entries.get((n, entry))
-        if scores is None:
-            scores = entries[(n, entry)] = unseen[n].copy()
-        scores[column[lang]] = np.log(count / totals[(lang, n)])
-    return LanguageModel(languages, entries)
+    each = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("count"))), F.lit(0.5)).cast("float").alias(f"c{i}") for i, lang in enumerate(languages)]
+    table = counts.groupBy("n", "entry").agg(F.count("*").alias("known_in"), *each).toArrow()
+    frequencies = np.stack([table.column(f"c{i}").to_numpy() for i in range(len(languages))], axis=1) if languages else np.zeros((0, 0), np.float32)
+    lengths, found = table.column("n").to_numpy(), [{} for _ in range(LONGEST_SEQUENCE + 1)]
+    for n in range(LONGEST_SEQUENCE + 1):
+        rows = np.flatnonzero(lengths == n)
+        frequencies[rows] /= np.array([totals.get((lang, n), 1) for lang in languages], dtype=np.float32)
+        found[n] = dict(zip(table.column("entry").take(pa.array(rows)).to_pylist(), rows.tolist()))
+    return LanguageModel(languages, found, np.log(frequencies))
 
 
 class _Scorer(dict):
@@ -100,27 +99,27 @@ class _Scorer(dict):
     def __init__(self, model: LanguageModel):
         super().__init__()
         self._model = model
-        self._table = np.zeros((2 * self.MOST_WORDS, len(model.languages)))
+        self._table = np.zeros((self.MOST_WORDS, len(model.languages)), dtype=np.float32)
 
-    def _score(self, word: str) -> np.ndarray:
-        entries = self._model.entries
-        known = entries.get((0, word))
-        if known is not None:
-            return known
+    def _score(self, word: str) -> np.ndarray | float:
+        known, *sequences = self._model.entries
+        row = known.get(word)
+        if row is not None:
+            return self._model.table[row]
         padded = f" {word} "
         for n in range(LONGEST_SEQUENCE, 0, -1):
-            found = [s for i in range(len(padded) - n + 1) if (s := entries.get((n, padded[i : i + n]))) is not None]
             if n == 1:
-                found = found[1:-1]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self._model.languages))
+                padded = word
+            rows = [r for i in range(len(padded) - n + 1) if (r := sequences[n - 1].get(padded[i : i + n])) is not None]
+            if rows:
+                return np.add.reduce(self._model.table[rows]) / len(rows)
+        return 0.0
 
     def __missing__(self, word: str) -> int:
         row = len(self)
         if row == len(self._table):
             self._table = np.concatenate([self._table, np.zeros_like(self._table)])
-        self._table[row] = sum((self._score(w) for w in self._letters.findall(word.lower())), np.zeros(len(self._model.languages)))
+        self._table[row] = sum(map(self._score, self._letters.findall(word.lower())))
         self[word] = row
         return row
 
@@ -129,11 +128,11 @@ class _Scorer(dict):
             return UNKNOWN, 0.0
         if len(self) > self.MOST_WORDS:
             self.clear()
-        total = self._table[:0].sum(axis=0)
+        total = np.zeros(len(self._model.languages))
         words = text.split()
         for i in range(0, len(words), 100_000):
             rows = list(map(self.__getitem__, words[i : i + 100_000]))
-            total = total + self._table[rows].sum(axis=0)
+            total += self._table[rows].sum(axis=0, dtype=float)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self._model.languages[best], float(share[best] / share.sum())
