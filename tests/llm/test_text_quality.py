@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 
+import pytest
+import zstandard
+
 from tripscope.llm import text_quality
 
 
@@ -48,5 +52,22 @@ def test_counts_and_verdicts(documents):
     assert not next(r for r in found if r.doc_id == 7).base_failed
 
 
+def _like_prose(text: str) -> bool:
+    return text_quality.compresses_like_prose(text.encode(), zstandard.ZstdCompressor(level=text_quality.LEVEL))
+
+
+@pytest.mark.parametrize("size", [1_000, 1_500, 4_000, 6_000, 9_000, 40_000, 200_000])
+def test_encoded_data_is_no_prose(size):
+    """Texts that are wholly or half Base64 of random bytes, made up for the test."""
+    rnd = random.Random(size)
+    encoded = base64.encodebytes(rnd.randbytes(size)).decode()
+    prose = _prose(rnd, size // 3)
+    assert _like_prose(prose[:size])
+    assert not _like_prose(encoded[:size])
+    if size >= 9_000:
+        assert not _like_prose(prose[: size // 2] + "\n" + encoded[: size // 2])
+        assert not _like_prose(encoded[: size // 2] + prose[: size // 2])
+
+
 def test_empty_table(documents):
     assert text_quality.text_quality(documents([])).count() == 0

@@ -4,8 +4,8 @@ A text fails the base rules if it has under 50 words, or if over half of its
 words stand in three-word windows that occur at least twice in it. The others
 must compress like prose: Zstandard's ratio of the whole text, and those of its
 fixed chunks, have to lie in a band that depends on the length. Above the band a
-text repeats itself; below it holds random or encoded data. The chunks find such
-stretches in texts that are sound as a whole.
+text repeats itself; below it holds random or densely encoded data such as
+Base64. The chunks find such stretches in texts that are sound as a whole.
 
 Defined results: a null text has no words and fails; repeated rows give repeated
 results; other columns are ignored.
@@ -32,9 +32,11 @@ SYMBOLS = "#*$%&|<>"
 
 LEVEL = 3
 # From how many bytes on which ratios of size to compressed size are prose. Longer
-# texts offer more earlier text to refer to, so they compress better.
-BANDS = [(0, 1.0, 3.0), (1_000, 1.25, 3.5), (10_000, 1.4, 4.5), (100_000, 1.5, 6.0)]
+# texts offer more earlier text to refer to, so they compress better. Base64 reaches
+# 1.26 at 1,000 bytes and 1.33 in long texts.
+BANDS = [(0, 1.0, 3.0), (1_000, 1.4, 3.5), (10_000, 1.4, 4.5), (100_000, 1.5, 6.0)]
 CHUNK_BYTES = 4096
+CHUNK_BANDS = [(0, 1.4, 3.5)]
 # The part of a text's chunks that may lie outside their band.
 ODD_CHUNKS = 0.25
 
@@ -72,7 +74,7 @@ def compresses_like_prose(data: bytes, compressor: zstandard.ZstdCompressor, ban
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     if len(chunks) < 2:
         return True
-    odd = sum(not _in_band(len(c), len(compressor.compress(c)), bands) for c in chunks)
+    odd = sum(not _in_band(len(c), len(compressor.compress(c)), CHUNK_BANDS) for c in chunks)
     return odd <= ODD_CHUNKS * len(chunks)
 
 
