@@ -64,10 +64,20 @@ def test_encoded_data_is_no_prose(size):
     prose = _prose(rnd, size // 3)
     assert _like_prose(prose[:size])
     assert not _like_prose(encoded[:size])
-    if size >= 9_000:
+    if size >= 4_000:
         assert not _like_prose(prose[: size // 2] + "\n" + encoded[: size // 2])
         assert not _like_prose(encoded[: size // 2] + prose[: size // 2])
 
 
+def test_repeats_anywhere_are_found():
+    rnd = random.Random(5)
+    line = _prose(rnd, 9) + "\n"
+    for prose in (_prose(rnd, 2000) for _ in range(5)):
+        assert not _like_prose(prose[:5000] + (line * 99)[:2500])
+        assert not _like_prose(prose[:2500] + (line * 99)[:2500] + prose[2500:5000])
+        # A paragraph too long to repeat within a small chunk.
+        assert not _like_prose(prose[:10_000] + (prose[:900] + "\n") * 9)
+
+
 def test_empty_table(documents):
     assert text_quality.text_quality(documents([])).count() == 0

@@ -3,9 +3,9 @@
 A text fails the base rules if it has under 50 words, or if over half of its
 words stand in three-word windows that occur at least twice in it. The others
 must compress like prose: Zstandard's ratio of the whole text, and those of its
-fixed chunks, have to lie in a band that depends on the length. Above the band a
-text repeats itself; below it holds random or densely encoded data such as
-Base64. The chunks find such stretches in texts that are sound as a whole.
+chunks of two fixed sizes, have to lie in a band that depends on the length. Above
+the band a text repeats itself; below it holds random or densely encoded data such
+as Base64. The chunks find such stretches in texts that are sound as a whole.
 
 Defined results: a null text has no words and fails; repeated rows give repeated
 results; other columns are ignored.
@@ -35,10 +35,11 @@ LEVEL = 3
 # texts offer more earlier text to refer to, so they compress better. Base64 reaches
 # 1.26 at 1,000 bytes and 1.33 in long texts.
 BANDS = [(0, 1.0, 3.0), (1_000, 1.4, 3.5), (10_000, 1.4, 4.5), (100_000, 1.5, 6.0)]
-CHUNK_BYTES = 4096
-CHUNK_BANDS = [(0, 1.4, 3.5)]
-# The part of a text's chunks that may lie outside their band.
-ODD_CHUNKS = 0.25
+# The same for chunks, by their size. Small ones find short stretches, large ones
+# repeats of whole paragraphs.
+CHUNK_BANDS = {1024: (1.4, 3.5), 4096: (1.4, 3.5)}
+# The part of a text that chunks outside their band may cover.
+ODD_PART = 0.25
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -62,23 +63,30 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _in_band(size: int, compressed: int, bands: list[tuple[int, float, float]]) -> bool:
-    _, low, high = bands[bisect_right(bands, size, key=lambda band: band[0]) - 1]
-    return low <= size / compressed <= high
+def _odd_bytes(data: bytes, size: int, low: float, high: float, compressor: zstandard.ZstdCompressor) -> int:
+    """How many bytes lie in chunks outside the band; the last chunk ends with the text."""
+    odd = end = 0
+    for start in range(0, len(data), size) if len(data) >= size else ():
+        start = min(start, len(data) - size)
+        if not low <= size / len(compressor.compress(data[start : start + size])) <= high:
+            odd += start + size - max(start, end)
+            end = start + size
+    return odd
 
 
-def compresses_like_prose(data: bytes, compressor: zstandard.ZstdCompressor, bands: list[tuple[int, float, float]] = BANDS) -> bool:
-    """Whether the whole text and most of its full chunks lie in their compression bands."""
-    if not _in_band(len(data), len(compressor.compress(data)), bands):
+def compresses_like_prose(
+    data: bytes, compressor: zstandard.ZstdCompressor, bands: list[tuple[int, float, float]] = BANDS, chunk_bands: dict[int, tuple[float, float]] = CHUNK_BANDS
+) -> bool:
+    """Whether the whole text and most of it in chunks of each size lie in their compression bands."""
+    _, low, high = bands[bisect_right(bands, len(data), key=lambda band: band[0]) - 1]
+    if not low <= len(data) / len(compressor.compress(data)) <= high:
         return False
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    if len(chunks) < 2:
-        return True
-    odd = sum(not _in_band(len(c), len(compressor.compress(c)), CHUNK_BANDS) for c in chunks)
-    return odd <= ODD_CHUNKS * len(chunks)
+    return all(_odd_bytes(data, size, *band, compressor) <= ODD_PART * len(data) for size, band in chunk_bands.items())
 
 
-def text_quality(docs: DataFrame, bands: list[tuple[int, float, float]] = BANDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_quality(
+    docs: DataFrame, bands: list[tuple[int, float, float]] = BANDS, id_col: str = "doc_id", text_col: str = "text", chunk_bands: dict[int, tuple[float, float]] = CHUNK_BANDS
+) -> DataFrame:
     """Every row's id with its counts, whether it fails the base rules, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -92,7 +100,7 @@ def text_quality(docs: DataFrame, bands: list[tuple[int, float, float]] = BANDS,
                 n, again = len(words), repeated_words(words)
                 failed = n < MIN_WORDS or 100 * again > MOST_REPEATED_PERCENT * n
                 word_chars = len(text) - sum(map(text.count, WHITE_SPACE))
-                kept = not failed and compresses_like_prose(data, compressor, bands)
+                kept = not failed and compresses_like_prose(data, compressor, bands, chunk_bands)
                 rows.append((n, word_chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), again, failed, kept))
             found = [pa.array(x, pa.int64()) for x in list(zip(*rows))[:5]] + [pa.array(x, pa.bool_()) for x in list(zip(*rows))[5:]]
             yield pa.RecordBatch.from_arrays([b.column(0), *found], names=["id", *counts, "base_failed", "kept"])
