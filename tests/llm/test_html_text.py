@@ -61,6 +61,26 @@ def test_parts_that_do_not_belong(spark, page):
     assert html_text.page_texts(pages).first().text == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body class='no-sidebar comments-open'><article class='post no-sidebar'>{STORY}</article><div class='site-footer'>Rights of all kinds, reserved.</div>",
+        f"<main class='content with-sidebar widget'>{STORY}</main><div id='main-sidebar'><p>We sell books, too.</p></div>",
+        f"<article><section id='social-history'>{STORY}</section><div class='comments-area'><article>Nice story.</article></div></article>",
+    ],
+)
+def test_names_are_compared_whole(spark, page):
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert html_text.page_texts(pages).first().text == TEXT
+
+
+def test_long_text_outweighs_a_name():
+    weights = [-0.4, 1.3, -2.7, -0.5, 0.7]
+    story = [f"Part {i} of the story goes on for a while, with more of the same in it." for i in range(8)]
+    assert html_text.main_text(f"<div class='widget'><p>{'<p>'.join(story)}</div>", weights) == " ".join(story)
+    assert html_text.main_text(f"<div class='widget'><p>{story[0]}</div>", weights) == ""
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", f"<article>{STORY}"), (3, "u", "<"), (3, "u", "<"), (4, "u", "<div>" * 50_000 + "<article>deep</article>")]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

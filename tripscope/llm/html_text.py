@@ -1,8 +1,10 @@
 """Main text of web pages by a minimum cut between content and boilerplate.
 
 A page falls into blocks of text at its block-level tags. A logistic model gives
-each block a cost for either label from its length, links and punctuation; names
-and roles of the elements around it add to these costs. Neighbouring blocks, and
+each block a cost for either label from its length, links and punctuation; tags
+and roles of the elements around it add to these costs. An element named like
+boilerplate adds a smaller cost, shared by its blocks, so that a longer text in it
+outweighs the name. Neighbouring blocks, and
 blocks in the same element, pay for different labels. The cheapest labelling is
 the minimum cut of a graph with a terminal for each label, found by maximum flow.
 
@@ -19,7 +21,7 @@ dropped; repeated rows give repeated results; other columns are ignored.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -37,6 +39,8 @@ SAMPLE_PAGES = 1000
 ADJACENT, SAME_ELEMENT = 1.0, 1.0
 # What an element's own declaration adds to the cost of the other label.
 DECLARED = 8.0
+# What a boilerplate name adds in all to the cost of keeping the element's blocks.
+NAMED = 4.0
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("article aside blockquote body details dialog div dl fieldset figure footer form header main menu nav ol section table td th tr ul".split())
@@ -50,6 +54,8 @@ OTHER_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say where or what kind of box an element is, as in "site-footer" or "comments-area".
+BOX_WORDS = set("area bar block bottom box container global group inner item items left links list main outer page posts primary right secondary section site slot thread top unit wrap wrapper".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -68,25 +74,37 @@ class Block:
     link_chars: int
     element: int
     declared: int
+    # The outermost element whose name alone marks the block as other, or 0.
+    named: int
+
+
+def _named(names: list[str], words: set[str]) -> bool:
+    """Whether a whole name consists of the words, apart from words for boxes."""
+    return any(parts & words and parts <= words | BOX_WORDS for parts in (set(_WORD.findall(x)) for x in names))
 
 
 def _declared(tag: str, rest: str, outside: int) -> int:
-    """What an element says of its text: 1 content, -1 other, -2 other whatever is inside, 0 nothing."""
-    names, roles = set(), set()
+    """What an element says of its text: 1 content, -1 other by its name, -2 other, -3 other whatever is inside, 0 nothing."""
+    names, roles = [], set()
     for name, value in _NAMES.findall(rest) if "=" in rest else ():
-        (roles if name.lower() == "role" else names).update(_WORD.findall(value.lower()))
-    if outside == -2 or tag in OTHER_TAGS or names & COMMENT_NAMES or roles & OTHER_ROLES:
+        if name.lower() == "role":
+            roles.update(_WORD.findall(value.lower()))
+        elif tag not in ("body", "main"):
+            names += value.lower().strip("\"'").split()
+    if outside == -3 or tag in OTHER_TAGS or roles & OTHER_ROLES or _named(names, COMMENT_NAMES):
+        return -3
+    if tag in CONTENT_TAGS or roles & CONTENT_ROLES:
+        return 1
+    if tag == "header" and outside != 1:
         return -2
-    if tag != "body" and names & OTHER_NAMES or tag == "header" and outside != 1:
-        return -1
-    return 1 if tag in CONTENT_TAGS or roles & CONTENT_ROLES else outside
+    return min(outside, -1) if _named(names, OTHER_NAMES) else outside
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of visible text in order."""
     found: list[Block] = []
-    # Open containers: tag, number of the element, what it declares.
-    stack, elements = [("", 0, 0)], 0
+    # Open containers: tag, number of the element, what it declares, and the element whose name says so.
+    stack, elements = [("", 0, 0, 0)], 0
     parts: list[str] = []
     in_link, link_chars, at = 0, 0, 0
 
@@ -117,7 +135,8 @@ def blocks(html: str) -> list[Block]:
             continue
         if not m["end"]:
             elements += 1
-            stack.append((tag, elements, _declared(tag, m["rest"], stack[-1][2])))
+            declared = _declared(tag, m["rest"], stack[-1][2])
+            stack.append((tag, elements, declared, (stack[-1][3] or elements) if declared == -1 else 0))
         elif any(tag == t for t, *_ in stack):
             while stack.pop()[0] != tag:
                 pass
@@ -195,10 +214,11 @@ def main_text(html: str, weights: list[float]) -> str:
     """The text of the blocks that the minimum cut labels as content."""
     found = blocks(html)
     to_content, to_other, edges, last_in = [], [], [], {}
+    sharing = Counter(b.named for b in found)
     for i, b in enumerate(found):
         odds = max(-6.0, min(6.0, sum(w * x for w, x in zip(weights, features(b)))))
         to_content.append(max(0.0, odds) + DECLARED * (b.declared > 0))
-        to_other.append(max(0.0, -odds) + DECLARED * (b.declared < 0))
+        to_other.append(max(0.0, -odds) + (NAMED / sharing[b.named] if b.named else DECLARED * (b.declared < 0)))
         if i:
             edges.append((i - 1, i, ADJACENT))
         if b.element in last_in:
