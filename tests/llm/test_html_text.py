@@ -81,6 +81,20 @@ def test_long_text_outweighs_a_name():
     assert html_text.main_text(f"<div class='widget'><p>{story[0]}</div>", weights) == ""
 
 
+def test_long_attributes():
+    long = "a > b, class='ad' " * 500
+    for page in (f'<nav data-props="{long}">Home</nav><article data-props="{long}">{STORY}</article>', f"<article>{STORY}<aside data-x='{long.replace(chr(39), '')}'>More.</aside></article>"):
+        assert html_text.main_text(page, [0.0] * 5) == TEXT
+
+
+def test_quotes_without_an_end():
+    assert html_text.main_text(f'<nav>Home</nav><article title="cut>{STORY}</article>', [0.0] * 5) == TEXT
+    # Damaged markup made up for the test; each page would take minutes if every tag were searched for up to its end.
+    for part in ('<a ">"', "<a b='>\"", '<a b="', "<a '", "<a b=\">\"", "a" * 9 + "<"):
+        html_text.blocks(part * 100_000)
+    html_text.blocks(f"<div {'a' * 500_000}=b {' ' * 500_000}>")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", f"<article>{STORY}"), (3, "u", "<"), (3, "u", "<"), (4, "u", "<div>" * 50_000 + "<article>deep</article>")]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

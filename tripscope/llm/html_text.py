@@ -57,12 +57,14 @@ OTHER_NAMES = set(
 # Words that only say where or what kind of box an element is, as in "site-footer" or "comments-area".
 BOX_WORDS = set("area bar block bottom box container global group inner item items left links list main outer page posts primary right secondary section site slot thread top unit wrap wrapper".split())
 
+# Everything in a tag after its name. A quote without an end is part of an unquoted value, so the tag still ends at its own ">".
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]{0,4096}\"|'[^']{0,4096}'|[^\"'>])*+)>|<[/!?a-z][^>]*+(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b{_REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_REST})(?:>|\Z)|<[/!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -86,10 +88,10 @@ def _named(names: list[str], words: set[str]) -> bool:
 def _declared(tag: str, rest: str, outside: int) -> int:
     """What an element says of its text: 1 content, -1 other by its name, -2 other, -3 other whatever is inside, 0 nothing."""
     names, roles = [], set()
-    for name, value in _NAMES.findall(rest) if "=" in rest else ():
+    for name, value in _ATTRIBUTE.findall(rest) if "=" in rest else ():
         if name.lower() == "role":
             roles.update(_WORD.findall(value.lower()))
-        elif tag not in ("body", "main"):
+        elif name.lower() in ("class", "id") and tag not in ("body", "main"):
             names += value.lower().strip("\"'").split()
     if outside == -3 or tag in OTHER_TAGS or roles & OTHER_ROLES or _named(names, COMMENT_NAMES):
         return -3
