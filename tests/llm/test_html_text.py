@@ -95,6 +95,14 @@ def test_quotes_without_an_end():
     html_text.blocks(f"<div {'a' * 500_000}=b {' ' * 500_000}>")
 
 
+def test_formulas_and_empty_drawings():
+    page = (
+        "<article><p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>a=2</annotation></semantics></math> holds."
+        "<svg class='i'/><p>More <svg/>text<math/> here <svg><text>no</text></svg>and<svg-icon></svg-icon> there.</article>"
+    )
+    assert [b.text for b in html_text.blocks(page)] == ["So a=2 holds.", "More text here and", "there."]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", f"<article>{STORY}"), (3, "u", "<"), (3, "u", "<"), (4, "u", "<div>" * 50_000 + "<article>deep</article>")]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -44,7 +44,10 @@ NAMED = 4.0
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("article aside blockquote body details dialog div dl fieldset figure footer form header main menu nav ol section table td th tr ul".split())
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|select|textarea|button"
+# Formulas are read as part of the sentence around them.
+INLINE |= set("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+# An annotation repeats its formula in another notation, which browsers don't show.
+HIDDEN = "script|style|noscript|template|title|svg|annotation|annotation-xml|iframe|object|select|textarea|button"
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 CONTENT_ROLES = {"main", "article"}
@@ -60,7 +63,7 @@ BOX_WORDS = set("area bar block bottom box container global group inner item ite
 # Everything in a tag after its name. A quote without an end is part of an unquoted value, so the tag still ends at its own ">".
 _REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b{_REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation|annotation-xml)(?=[\s/>]){_REST}(?<=/)>|<(?P<hidden>{HIDDEN})(?=[\s/>]){_REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
     rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_REST})(?:>|\Z)|<[/!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
