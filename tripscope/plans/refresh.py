@@ -27,7 +27,8 @@ def _trim(t: DataFrame) -> DataFrame:
 
 
 # Every analysis recomputed by the schedule, as a function of (trips, fares). The join of
-# each cab's trips with all its fares is left out: fare_by_distance holds what it is for.
+# each cab's trips with all its fares is left out: fare_by_distance holds what it is for. So
+# are the histories without duplicates, which are copies of the tables and no analyses.
 ANALYSES: dict[str, Analysis] = {
     "table_profile": lambda t, f: quality.table_profile(t),
     "column_null_profile": lambda t, f: quality.column_null_profile(t),
@@ -74,16 +75,22 @@ ANALYSES: dict[str, Analysis] = {
     "fare_by_distance": fares.fare_by_distance,
     "fare_by_distance_per_trip": fares.fare_by_distance_per_trip,
     "fare_moving_average": lambda t, f: fares.fare_moving_average(fares.fare_by_distance(t, f)),
+    "fare_by_distance_smoothed_per_trip": fares.fare_by_distance_smoothed_per_trip,
+    "fare_outliers_by_distance": fares.fare_outliers_by_distance,
     "median_fare_by_distance": fares.median_fare_by_distance,
     "fare_by_rate_code": fares.fare_by_rate_code,
     "fare_linear_fit": fares.fare_linear_fit,
     "trips_with_fares": fares.trip_fare_pairs,
     "trips_without_fares": fares.trips_without_fares,
     "fares_without_trips": fares.fares_without_trips,
+    "pair_stray_fares": fares.pair_stray_fares,
     "trip_fare_reconciliation_by_month": fares.trip_fare_reconciliation_by_month,
     "trip_key_conflicts": lambda t, f: quality.trip_key_conflicts(t),
     "cab_idle_gaps": lambda t, f: activity.cab_idle_gaps(t),
     "driver_shifts": lambda t, f: activity.driver_shifts(t),
+    "driver_shift_summary": lambda t, f: activity.driver_shift_summary(activity.driver_shifts(t)),
+    "driver_shift_earnings": activity.driver_shift_earnings,
+    "fleet_occupancy": lambda t, f: activity.fleet_occupancy(t),
     "derive_trip_features": lambda t, f: features.derive_trip_features(t),
 }
 
