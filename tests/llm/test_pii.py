@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tripscope.llm import pii
 
 PATTERNS = {
@@ -63,6 +65,15 @@ def test_votes_add_likely_spans_only(documents):
     assert wrong and all(spans[i] == "" for i in wrong)
 
 
+def test_shortened_ipv6_addresses_are_candidates(documents):
+    right = ["2001:db8::1", "::1", "fe80::", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "1:2:3::5:6:7:8", "1:2:3:4:5:6:7:8"]
+    wrong = ["::", "std::min", "1::2::3", "1:2:3:4::5:6:7:8", "::1:2:3:4:5:6:7:8", "12345::1", "::ffff:1.2.3.4", "12:30"]
+    rows = [(i, f"The server at {x}, since May.") for i, x in enumerate(right + wrong)]
+    loose = [i for i, (kind, strict, *_) in enumerate(pii.SOURCES) if kind == "ip" and not strict]
+    found = pii._found_spans(documents(rows), "doc_id", "text").where(F.col("source").isin(loose)).collect()
+    assert sorted((r.id, r.span, r.start) for r in found) == [(i, x, 14) for i, x in enumerate(right)]
+
+
 def test_weights_favour_labelers_that_agree():
     _, weights = pii.labeler_weights([((1, 1, 0), 50), ((-1, -1, 0), 50), ((1, 1, -1), 10), ((-1, -1, 1), 10)])
     assert weights[0] > weights[2] and weights[1] > weights[2]

@@ -40,6 +40,14 @@ SOURCES = [
     ("phone", True, r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
     ("email", False, r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}){1,5}", r"[\[(]at[\])]"),
     ("ip", False, r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])", "[0-9A-Fa-f]:[0-9A-Fa-f]"),
+    # Shortened by one "::", with one to seven groups left.
+    (
+        "ip",
+        False,
+        r"(?<![0-9A-Za-z_:])(?!(?:::)?(?:[0-9A-Fa-f]{1,4}::?){7}[0-9A-Fa-f])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?"
+        r"|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){6}::|::[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})(?![0-9A-Za-z_:]|\.[0-9])",
+        "::",
+    ),
     ("phone", False, r"(?<![0-9+.(-])\(?[0-9]{3,4}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])", "[0-9]{3}[ .-][0-9]{4}"),
 ]
 
