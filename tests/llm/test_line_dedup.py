@@ -29,5 +29,28 @@ def test_odd_rows(documents):
     assert counts == {None: (1, 0), 1: (1, 0), 2: (1, 0), 9: (2, 0)}
 
 
+def test_line_of_most_documents_is_spread(spark, documents):
+    """Lines common enough to be dealt by document give the same result as rare ones."""
+    docs = documents([(i, f"{LINE}\nonly in document number {i:06}\n{LINE}\n{LINE} {i % 2}") for i in range(1000)])
+    common = line_dedup.common_lines(docs, "doc_id", "text", 20, 3)
+    assert len(common) == 3
+    kept = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(docs).collect()}
+    assert kept[999] == f"{LINE}\nonly in document number 000999\n{LINE}\n{LINE} 1"
+    assert kept[998] == f"only in document number 000998\n{LINE} 0"
+    assert all(kept[i] == f"only in document number {i:06}" for i in range(998))
+
+
+def test_lines_are_streamed_in_order(documents):
+    """The sort by hash, document and position is part of the executed plan."""
+    plan = line_dedup.sorted_lines(documents([(1, LINE)]), [])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort [part" in plan
+
+
+def test_very_long_text(documents):
+    text = "\n".join([f"a line of its own, number {i}" for i in range(20_000)] + [LINE])
+    out = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(documents([(1, text), (2, LINE), (3, LINE)])).collect()}
+    assert out == {1: text.rsplit("\n", 1)[0], 2: "", 3: LINE}
+
+
 def test_no_lines_left_and_empty_table(documents):
     assert line_dedup.shared_line_counts(documents([])).count() == 0

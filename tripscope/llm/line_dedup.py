@@ -5,11 +5,14 @@ lower case. A key of at least ``min_chars`` characters that occurs in at least
 ``min_docs`` documents keeps its lines only in the document with the largest id.
 
 Lines travel as 128-bit hashes with their document and position, never as text.
-They are range-partitioned and sorted by hash, then document, then position, so
-that a partition streams each hash's documents in order, and a line that a third
-of all documents share spans many partitions; each partition passes on one row
-per hash. What comes back to a document is a bitmap with one bit per line, 64
-lines to a number, up to its last dropped line.
+Hashes are dealt to partitions by range and sorted there by hash, then document
+(largest id first), then position. Each partition streams the lines in this order: the
+first document of a hash keeps its lines, and those of all later ones are dropped. A
+line that a good part of all documents share would still fill one partition. A sample of the
+documents finds such lines, and theirs are dealt by document over all partitions; the first
+documents of each partition are then compared once more. What comes back to a
+document is a compressed bitmap of the lines it keeps: 64 lines to a number, and
+only numbers with a dropped line are stored.
 
 Defined results: a null text counts as one empty line and stays null where text
 is returned; a null id counts as the smallest; rows with the same id are one
@@ -18,13 +21,16 @@ document; other columns pass through whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripscope.llm.components import written
 from tripscope.sources.tables import read_table
 
 MIN_CHARS = 20
 MIN_DOCS = 3
+# Lines in so many of the documents of a sample, one in SAMPLE_STEP, are spread over all partitions, the commonest ones first.
+SAMPLE_STEP, COMMON_DOCS, COMMON_LINES = 16, 20, 1000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,40 +59,80 @@ def _text_hash(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Bitmaps of the documents that lose lines: ``id``, ``text_hash``, ``dropped`` (array of 64-bit words), ``n_dropped``."""
+def _hashed_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """The hashed keys of all lines that are long enough."""
     split = docs.select(F.col(id_col).alias("id"), _text_hash(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER, LOWER)
-    lines = (
-        split.withColumn("key", key)
-        .where(F.length("key") >= min_chars)
-        .select("id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-    )
-    in_order = lines.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", F.desc("id"), "pos")
-    holders = in_order.groupBy("h1", "h2", "id").agg(F.min("pos").alias("pos"))
-    shared = holders.groupBy("h1", "h2").agg(F.max("id").alias("keeper"), F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    lost = lines.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
-    words = lost.groupBy("id", "text_hash", F.expr("pos div 64").cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, pos % 64))").alias("bits"))
-    return (
-        words.groupBy("id", "text_hash")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"), F.max("word").alias("last"), F.sum(F.bit_count("bits")).alias("n_dropped"))
-        .select("id", "text_hash", F.expr("transform(sequence(0, last), w -> coalesce(bits[w], 0L))").alias("dropped"), "n_dropped")
+    long_lines = split.withColumn("key", key).where(F.length("key") >= min_chars)
+    return long_lines.select("id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+
+
+def common_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> list:
+    """Hashes of the lines that most documents hold, by a sample of them.
+
+    The list only decides how lines are dealt, never which are dropped. Each of its lines
+    was met in ``min_docs`` documents or more.
+    """
+    sampled = docs.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(SAMPLE_STEP)) == 0)
+    holders = _hashed_lines(sampled, id_col, text_col, min_chars).groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"))
+    return holders.where(F.col("n") >= max(COMMON_DOCS, min_docs)).orderBy(F.desc("n"), "h1").limit(COMMON_LINES).collect()
+
+
+def sorted_lines(docs: DataFrame, common: list, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Hashed lines by range of their hash and in order, with the place of each document among those that share the line.
+
+    ``nth_doc`` and ``n_docs`` count within a partition; only ``common`` lines are in more than one.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_range = F.floor((F.shiftrightunsigned("h1", 33).cast("double") / (1 << 31)) * partitions).cast("int")
+    is_common = F.col("h1").isin([r.h1 for r in common]) & F.col("h2").isin([r.h2 for r in common])
+    part = F.when(is_common, F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int")).otherwise(by_range)
+    lines = _hashed_lines(docs, id_col, text_col, min_chars).withColumns({"part": part, "is_common": is_common})
+    same_hash = Window.partitionBy("part", "h1", "h2").orderBy(F.desc("id"), "pos")
+    # A new document begins where the id differs from that of the line before.
+    before = F.struct(F.lag("id").over(same_hash).alias("id"), F.lag(F.lit(True)).over(same_hash).alias("exists"))
+    dealt = lines.repartitionById(partitions, "part").withColumn("before", before)
+    is_new = ~(F.col("before.exists").isNotNull() & F.col("before.id").eqNullSafe(F.col("id")))
+    nth = F.sum(is_new.cast("int")).over(same_hash.rowsBetween(Window.unboundedPreceding, 0))
+    return dealt.withColumn("nth_doc", nth).withColumn("n_docs", F.last("nth_doc").over(same_hash.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+
+
+def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Bitmaps of the documents that lose lines: ``id``, ``text_hash``, ``keep`` and ``n_dropped``.
+
+    ``keep`` maps a number of 64 lines to their bits, 1 for a line that stays; numbers
+    without an entry keep all their lines.
+    """
+    counted = sorted_lines(docs, common_lines(docs, id_col, text_col, min_chars, min_docs), min_chars, id_col, text_col)
+    # Of a common line, each partition's first document is undecided until it is compared with the others.
+    undecided = F.col("is_common") & (F.col("nth_doc") == 1)
+    found = counted.where(undecided | (F.col("nth_doc") > 1) & (F.col("is_common") | (F.col("n_docs") >= min_docs)))
+    found = written(found.select("id", "text_hash", "pos", "h1", "h2", undecided.alias("undecided")), "shared_lines")
+    firsts = found.where("undecided").withColumn("nth_doc", F.dense_rank().over(Window.partitionBy("h1", "h2").orderBy(F.desc("id"))))
+    others = found.where("not undecided").select("id", "text_hash", "pos")
+    lost = others.unionByName(firsts.where("nth_doc > 1").select("id", "text_hash", "pos"))
+
+    words = lost.groupBy("id", "text_hash", F.expr("pos div 64").cast("int").alias("word")).agg(F.expr("~bit_or(shiftleft(1L, pos % 64))").alias("bits"))
+    return words.groupBy("id", "text_hash").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep"), F.sum(64 - F.bit_count("bits")).alias("n_dropped")
     )
 
 
 def _kept(docs: DataFrame, id_col: str, text_col: str, **limits: int) -> DataFrame:
     """Each row of ``docs`` as ``row``, with its kept text, number of lines and number of dropped lines."""
-    bitmaps = dropped_line_bitmaps(docs, id_col=id_col, text_col=text_col, **limits)
+    bitmaps = keep_bitmaps(docs, id_col=id_col, text_col=text_col, **limits).withColumn(
+        "keep", F.expr("transform(sequence(0, array_max(map_keys(keep))), w -> coalesce(try_element_at(keep, w), -1L))")
+    )
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("row_id"), _text_hash(text_col).alias("row_hash"))
     same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash"))
     lines = F.split(F.coalesce(F.col("row").getField(text_col), F.lit("")), "\n")
-    is_kept = "filter(lines, (line, i) -> coalesce(shiftright(get(dropped, int(i div 64)), i % 64) & 1L, 0L) = 0L)"
+    is_kept = "filter(lines, (line, i) -> coalesce(shiftright(get(keep, int(i div 64)), i % 64) & 1L, 1L) = 1L)"
     return (
         rows.join(bitmaps.hint("shuffle_hash"), same, "left")
         .withColumn("lines", lines)
         .select(
             "row",
-            F.when(F.col("dropped").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join(F.expr(is_kept), "\n")).alias("kept"),
+            F.when(F.col("keep").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join(F.expr(is_kept), "\n")).alias("kept"),
             F.size("lines").cast("long").alias("n_lines"),
             F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         )

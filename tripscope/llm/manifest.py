@@ -73,9 +73,12 @@ def build_tree(nodes: DataFrame) -> Tree:
     while largest > 1:
         level = (
             level.where("size > 1")
-            .groupBy("tree", F.expr(f"rank div {FANOUT}").alias("rank"))
+            .withColumn("parent", F.expr(f"rank div {FANOUT}"))
+            # Spread by parent, or a large tree would stay where its size was joined.
+            .repartition("tree", "parent")
+            .groupBy("tree", "parent")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "digest")))["digest"].alias("children"), F.first("size").alias("below"))
-            .select("tree", "rank", F.sha2(F.array_join("children", ""), 256).alias("digest"), "children", F.ceil(F.col("below") / FANOUT).alias("size"))
+            .select("tree", F.col("parent").alias("rank"), F.sha2(F.array_join("children", ""), 256).alias("digest"), "children", F.ceil(F.col("below") / FANOUT).alias("size"))
         )
         level = written(level, "manifest_level")
         levels.append(level.select("digest", "children"))
