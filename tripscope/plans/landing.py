@@ -217,14 +217,6 @@ def files_to_load(lines: DataFrame, log: DataFrame) -> DataFrame:
     return files.join(done, ["shard", "landed_at"], "left_anti")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return sinks.read_parquet(spark, path, schema)
-    return spark.createDataFrame([], schema)
-
-
 def resume_load(history: DataFrame, lines: DataFrame, log: DataFrame, kind: str, store: str) -> DataFrame:
     """Load every landed file not yet finished into the history, exactly once.
 
@@ -240,7 +232,7 @@ def resume_load(history: DataFrame, lines: DataFrame, log: DataFrame, kind: str,
     layout = landing.layout_of(kind)
     columns = [n for n, _ in layout]
     own_log_path, loads_path = f"{store}/log", f"{store}/loads"
-    own_log = _read_or_empty(spark, own_log_path, LOAD_LOG_SCHEMA)
+    own_log = sinks.read_or_empty(spark, own_log_path, LOAD_LOG_SCHEMA)
     todo = files_to_load(lines, log.select("shard", "landed_at", "loaded_at").unionByName(own_log))
     # The file list is written down first, so the log entries name exactly the
     # files whose rows were committed.
@@ -252,7 +244,7 @@ def resume_load(history: DataFrame, lines: DataFrame, log: DataFrame, kind: str,
         sinks.write_parquet(entries, own_log_path, mode="append")
         own_log = sinks.read_parquet(spark, own_log_path, LOAD_LOG_SCHEMA)
     load_schema = T.StructType([T.StructField(n, t, True) for n, t in layout] + [T.StructField("shard", T.StringType(), True)])
-    loaded = _read_or_empty(spark, loads_path, load_schema)
+    loaded = sinks.read_or_empty(spark, loads_path, load_schema)
     committed = loaded.join(own_log.select("shard").distinct(), "shard", "left_semi").select(*columns)
     return history.select(*columns).unionByName(committed)
 
@@ -456,26 +448,26 @@ _DUCK_INTEGER = r"[-+]?[0-9]+"
 _DUCK_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
 
 
-def _duck_field(i: int) -> str:
+def field_sql(i: int) -> str:
     f = f"fields[{i + 1}]"
     unq = f"CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') THEN substr({f}, 2, length({f}) - 2) ELSE {f} END"
     return f"nullif({unq}, '')"
 
 
-def _duck_value(raw: str, dtype: str) -> str:
+def value_sql(raw: str, dtype: str) -> str:
     if dtype == "string":
         return raw
     pattern = {"float": _DUCK_DECIMAL, "int": _DUCK_INTEGER, "timestamp_ntz": _DUCK_TIMESTAMP}[dtype]
     return f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {_DUCK_TYPES[dtype]}) END"
 
 
-def _duck_parsed(table: str, layout) -> str:
+def parsed_sql(table: str, layout) -> str:
     text = "CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
     cols = ",\n       ".join(
-        f"{_duck_value(_duck_field(i), t.simpleString())} AS {n}" for i, (n, t) in enumerate(layout)
+        f"{value_sql(field_sql(i), t.simpleString())} AS {n}" for i, (n, t) in enumerate(layout)
     )
     bad = " OR ".join(
-        f"({_duck_field(i)} IS NOT NULL AND ({_duck_value(_duck_field(i), t.simpleString())}) IS NULL)"
+        f"({field_sql(i)} IS NOT NULL AND ({value_sql(field_sql(i), t.simpleString())}) IS NULL)"
         for i, (n, t) in enumerate(layout)
         if t.simpleString() != "string"
     )
@@ -485,23 +477,23 @@ FROM (SELECT *, string_split(txt, ',') AS fields
       FROM (SELECT *, {text} AS txt FROM {table}) WHERE line_no <> 1 AND txt <> ''))"""
 
 
-_TRIP_PARSED = _duck_parsed("trip_data_landed", TRIP_FIELDS)
-_FARE_PARSED = _duck_parsed("trip_fare_landed", FARE_FIELDS)
+TRIP_LINES_SQL = parsed_sql("trip_data_landed", TRIP_FIELDS)
+FARE_LINES_SQL = parsed_sql("trip_fare_landed", FARE_FIELDS)
 _TRIP_LIST = ", ".join(TRIP_COLUMNS)
 _FARE_LIST = ", ".join(FARE_COLUMNS)
 
-INGEST_TRIP_SHARDS_SQL = f"SELECT {_TRIP_LIST} FROM {_TRIP_PARSED}"
+INGEST_TRIP_SHARDS_SQL = f"SELECT {_TRIP_LIST} FROM {TRIP_LINES_SQL}"
 
-INGEST_FARE_SHARDS_SQL = f"SELECT {_FARE_LIST} FROM {_FARE_PARSED}"
+INGEST_FARE_SHARDS_SQL = f"SELECT {_FARE_LIST} FROM {FARE_LINES_SQL}"
 
-INGEST_TRIP_SHARDS_VALIDATED_SQL = f"SELECT {_TRIP_LIST}, shard, line_no FROM {_TRIP_PARSED} WHERE is_valid"
+INGEST_TRIP_SHARDS_VALIDATED_SQL = f"SELECT {_TRIP_LIST}, shard, line_no FROM {TRIP_LINES_SQL} WHERE is_valid"
 
-INGEST_FARE_SHARDS_VALIDATED_SQL = f"SELECT {_FARE_LIST}, shard, line_no FROM {_FARE_PARSED} WHERE is_valid"
+INGEST_FARE_SHARDS_VALIDATED_SQL = f"SELECT {_FARE_LIST}, shard, line_no FROM {FARE_LINES_SQL} WHERE is_valid"
 
-CONVERT_SHARDS_EACH_SQL = f"SELECT regexp_replace(shard, '\\.csv$', '') AS dataset, {_TRIP_LIST} FROM {_TRIP_PARSED}"
+CONVERT_SHARDS_EACH_SQL = f"SELECT regexp_replace(shard, '\\.csv$', '') AS dataset, {_TRIP_LIST} FROM {TRIP_LINES_SQL}"
 
 CONVERT_SHARDS_CAPPED_SQL = f"""
-SELECT {_TRIP_LIST} FROM {_TRIP_PARSED}
+SELECT {_TRIP_LIST} FROM {TRIP_LINES_SQL}
 WHERE shard IN (SELECT DISTINCT shard FROM trip_data_landed ORDER BY shard LIMIT {CAPPED_FILES})
 """
 
@@ -521,8 +513,8 @@ _MONTH_START = (
 )
 
 LATE_LANDED_ROWS_SQL = f"""
-WITH v AS (SELECT shard, 'trip' AS kind, pickup_datetime FROM {_TRIP_PARSED} WHERE is_valid
-           UNION ALL SELECT shard, 'fare', pickup_datetime FROM {_FARE_PARSED} WHERE is_valid)
+WITH v AS (SELECT shard, 'trip' AS kind, pickup_datetime FROM {TRIP_LINES_SQL} WHERE is_valid
+           UNION ALL SELECT shard, 'fare', pickup_datetime FROM {FARE_LINES_SQL} WHERE is_valid)
 SELECT shard, kind, CAST(year(pickup_datetime) AS INT) AS "year", CAST(month(pickup_datetime) AS INT) AS "month",
        count(*) AS late_rows, CAST(max(floor((epoch({_MONTH_START}) - epoch(pickup_datetime)) / 86400)) AS INT) AS max_days_late
 FROM v WHERE pickup_datetime < {_MONTH_START} GROUP BY 1, 2, 3, 4
@@ -534,8 +526,8 @@ WITH l AS (SELECT shard, 'trip' AS kind, line_no,
            UNION ALL
            SELECT shard, 'fare', line_no, CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END
            FROM trip_fare_landed),
-     c AS (SELECT shard, 'trip' AS kind, is_valid, pickup_datetime FROM {_TRIP_PARSED}
-           UNION ALL SELECT shard, 'fare', is_valid, pickup_datetime FROM {_FARE_PARSED}),
+     c AS (SELECT shard, 'trip' AS kind, is_valid, pickup_datetime FROM {TRIP_LINES_SQL}
+           UNION ALL SELECT shard, 'fare', is_valid, pickup_datetime FROM {FARE_LINES_SQL}),
      cl AS (SELECT shard, kind, count(*) FILTER (WHERE is_valid) AS n_valid, count(*) FILTER (WHERE NOT is_valid) AS n_invalid,
                    count(*) FILTER (WHERE is_valid AND pickup_datetime < {_MONTH_START}) AS n_late FROM c GROUP BY 1, 2),
      r AS (SELECT shard, kind, count(*) AS n_repeated FROM l a
@@ -552,14 +544,14 @@ FROM h LEFT JOIN cl USING (shard, kind) LEFT JOIN r USING (shard, kind)
 RESUME_TRIP_LOAD_SQL = f"""
 SELECT {_TRIP_LIST} FROM trip_data
 UNION ALL
-SELECT {_TRIP_LIST} FROM {_TRIP_PARSED} p
+SELECT {_TRIP_LIST} FROM {TRIP_LINES_SQL} p
 WHERE NOT EXISTS (SELECT 1 FROM load_log g WHERE g.shard = p.shard AND g.landed_at = p.landed_at AND g.loaded_at IS NOT NULL)
 """
 
 RESUME_FARE_LOAD_SQL = f"""
 SELECT {_FARE_LIST} FROM trip_fare
 UNION ALL
-SELECT {_FARE_LIST} FROM {_FARE_PARSED} p
+SELECT {_FARE_LIST} FROM {FARE_LINES_SQL} p
 WHERE NOT EXISTS (SELECT 1 FROM load_log g WHERE g.shard = p.shard AND g.landed_at = p.landed_at AND g.loaded_at IS NOT NULL)
 """
 
@@ -582,9 +574,9 @@ SELECT {cols} FROM (
 """
 
 
-UPSERT_TRIPS_BY_TRIP_KEY_SQL = _upsert_sql("trip_data", _TRIP_PARSED, TRIP_COLUMNS)
+UPSERT_TRIPS_BY_TRIP_KEY_SQL = _upsert_sql("trip_data", TRIP_LINES_SQL, TRIP_COLUMNS)
 
-UPSERT_FARES_BY_TRIP_KEY_SQL = _upsert_sql("trip_fare", _FARE_PARSED, FARE_COLUMNS)
+UPSERT_FARES_BY_TRIP_KEY_SQL = _upsert_sql("trip_fare", FARE_LINES_SQL, FARE_COLUMNS)
 
 BUILD_ENRICHED_HISTORY_SQL = f"""
 SELECT t.*, {", ".join(f"f.{c}" for c in FARE_PAYMENT_COLUMNS)},
@@ -608,7 +600,7 @@ WHERE {_KEY_PRESENT}
 
 def _quarantine_reasons_sql(table: str, kind: str, layout) -> str:
     bad = " ".join(
-        f"WHEN {_duck_field(i)} IS NOT NULL AND ({_duck_value(_duck_field(i), t.simpleString())}) IS NULL THEN 'bad_{n}'"
+        f"WHEN {field_sql(i)} IS NOT NULL AND ({value_sql(field_sql(i), t.simpleString())}) IS NULL THEN 'bad_{n}'"
         for i, (n, t) in enumerate(layout)
         if t.simpleString() != "string"
     )

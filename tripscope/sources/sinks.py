@@ -62,6 +62,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(str(path))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A dataset that may not have been written yet; without it, no rows."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path):
+        return read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def write_and_read(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``target`` (replacing it) and return the committed dataset."""
     write_parquet(df, target, partition_by)
