@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from functools import cache
 from itertools import product
 
 import pytest
@@ -61,6 +62,33 @@ def test_parts_that_do_not_belong(spark, page):
     assert html_text.page_texts(pages).first().text == TEXT
 
 
+# A comment or advert that is as long as a story.
+LONG = "".join(f"<p>Sentence number {i} of a text that is quite long, and reads like any other text.</p>" for i in range(6))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div id='header'><p>Our site has told stories since 1999, and it will go on.</p></div><article>{STORY}</article>",
+        f"<div class='site-header'>Our site has told stories since 1999, and it will go on.</div><div>{STORY}</div>",
+        f"<article>{STORY}<ol class='commentlist'><li>I liked this story a lot, thanks for telling it.</li></ol></article>",
+        f"<article>{STORY}<div class='user-comments'>{LONG}</div></article>",
+        f"<div class='gdpr'>We use cookies to make this site better, as you know.</div><article>{STORY}</article>",
+        f"<article>{STORY}<div class='ad'>{LONG}</div></article>",
+        f"<div><button>Menu</div><article>{STORY}</article>",
+        f"<button class=x>Menu<article>{STORY}<p><select><option>One<option>Two</p></article>",
+        f"<article><button><div>Buy</div> now</button>{STORY}<object data=x><p>No player.</p></object></article>",
+    ],
+)
+def test_usual_markup(spark, small_dir, page):
+    assert html_text.main_text(page, stored_weights(spark, small_dir)) == TEXT
+
+
+@cache
+def stored_weights(spark, data_dir):
+    return html_text.learn_weights(read_table(spark, data_dir, "pages"))
+
+
 @pytest.mark.parametrize(
     "page",
     [

@@ -1,10 +1,10 @@
 """Main text of web pages by a minimum cut between content and boilerplate.
 
 A page falls into blocks of text at its block-level tags. A logistic model gives
-each block a cost for either label from its length, links and punctuation; tags
-and roles of the elements around it add to these costs. An element named like
-boilerplate adds a smaller cost, shared by its blocks, so that a longer text in it
-outweighs the name. Neighbouring blocks, and
+each block a cost for either label from its length, links and punctuation; tags,
+roles and unmistakable names of the elements around it add to these costs. An element
+with a name that only suggests boilerplate adds a smaller cost, shared by its blocks, so that
+a longer text in it outweighs the name. Neighbouring blocks, and
 blocks in the same element, pay for different labels. The cheapest labelling is
 the minimum cut of a graph with a terminal for each label, found by maximum flow.
 
@@ -47,28 +47,36 @@ CONTAINERS = set("article aside blockquote body details dialog div dl fieldset f
 # Formulas are read as part of the sentence around them.
 INLINE |= set("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 # An annotation repeats its formula in another notation, which browsers don't show.
-HIDDEN = "script|style|noscript|template|title|svg|annotation|annotation-xml|iframe|object|select|textarea|button"
+HIDDEN = "script|style|noscript|template|title|svg|annotation|annotation-xml|iframe|textarea"
+# These are hidden up to their end tag; without one, only up to the next block or the end of the element around them.
+CONTROLS = "button|select|object"
+CONTROL_PARTS = {"option", "optgroup", "param", "embed"}
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 CONTENT_ROLES = {"main", "article"}
 OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu", "form"}
-COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+# Names that leave no doubt, however long the text: reader comments, adverts and requests for consent.
+SURE_NAMES = set("comment comments disqus replies respond ad ads advert advertisement adverts adsense sponsored consent gdpr ccpa".split())
+HEADER_NAMES = {"header", "masthead"}
 OTHER_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar navigation newsletter notice "
-    "pager pagination popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs cookie cookies footer menu nav navbar navigation newsletter notice "
+    "pager pagination popup promo promotion related share sharing sidebar social sponsor subscribe toolbar widget".split()
 )
-# Words that only say where or what kind of box an element is, as in "site-footer" or "comments-area".
-BOX_WORDS = set("area bar block bottom box container global group inner item items left links list main outer page posts primary right secondary section site slot thread top unit wrap wrapper".split())
+# Words that only say where, whose or what kind of box an element is, as in "site-footer" or "commentlist".
+BOX_WORDS = set("area bar block bottom box container global group inner item items left links list main outer page posts primary right secondary section site slot thread top unit user reader visitor wrap wrapper".split())
+LONGEST_NAME = 60
 
 # Everything in a tag after its name. A quote without an end is part of an unquoted value, so the tag still ends at its own ">".
 _REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation|annotation-xml)(?=[\s/>]){_REST}(?<=/)>|<(?P<hidden>{HIDDEN})(?=[\s/>]){_REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<control>{CONTROLS})(?=[\s/>]){_REST}>(?:[^<]++|<(?!/?(?P=control)[\s/>]))*+</(?P=control)\s*>"
     rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_REST})(?:>|\Z)|<[/!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
 _WORD = re.compile(r"[a-z]+")
+_UNCLOSED = set(CONTROLS.split("|"))
 
 
 @dataclass
@@ -83,9 +91,17 @@ class Block:
     named: int
 
 
-def _named(names: list[str], words: set[str]) -> bool:
-    """Whether a whole name consists of the words, apart from words for boxes."""
-    return any(parts & words and parts <= words | BOX_WORDS for parts in (set(_WORD.findall(x)) for x in names))
+def _name_pattern(words: set[str]) -> re.Pattern:
+    """Names that consist of the words, apart from words for boxes, with or without marks between them."""
+    boxes, sought = ("|".join(sorted(w, key=len, reverse=True)) for w in (BOX_WORDS, words))
+    return re.compile(rf"(?:{boxes})*(?:{sought})(?:{boxes}|{sought})*")
+
+
+_SURE, _HEADER, _OTHER = map(_name_pattern, (SURE_NAMES, HEADER_NAMES, OTHER_NAMES))
+
+
+def _named(names: list[str], pattern: re.Pattern) -> bool:
+    return any(pattern.fullmatch(x) for x in names)
 
 
 def _declared(tag: str, rest: str, outside: int) -> int:
@@ -95,14 +111,14 @@ def _declared(tag: str, rest: str, outside: int) -> int:
         if name.lower() == "role":
             roles.update(_WORD.findall(value.lower()))
         elif name.lower() in ("class", "id") and tag not in ("body", "main"):
-            names += value.lower().strip("\"'").split()
-    if outside == -3 or tag in OTHER_TAGS or roles & OTHER_ROLES or _named(names, COMMENT_NAMES):
+            names += ["".join(_WORD.findall(x)) for x in value.lower().strip("\"'").split() if len(x) <= LONGEST_NAME]
+    if outside == -3 or tag in OTHER_TAGS or roles & OTHER_ROLES or _named(names, _SURE):
         return -3
     if tag in CONTENT_TAGS or roles & CONTENT_ROLES:
         return 1
-    if tag == "header" and outside != 1:
+    if outside != 1 and (tag == "header" or _named(names, _HEADER)):
         return -2
-    return min(outside, -1) if _named(names, OTHER_NAMES) else outside
+    return min(outside, -1) if _named(names, _OTHER) else outside
 
 
 def blocks(html: str) -> list[Block]:
@@ -112,6 +128,7 @@ def blocks(html: str) -> list[Block]:
     stack, elements = [("", 0, 0, 0)], 0
     parts: list[str] = []
     in_link, link_chars, at = 0, 0, 0
+    in_control = False
 
     def close() -> None:
         nonlocal link_chars
@@ -122,7 +139,7 @@ def blocks(html: str) -> list[Block]:
         link_chars = 0
 
     for m in _TOKEN.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not in_control:
             parts.append(html[at : m.start()])
             if in_link:
                 link_chars += m.start() - at
@@ -133,8 +150,11 @@ def blocks(html: str) -> list[Block]:
         tag = tag.lower()
         if tag == "a":
             in_link = not m["end"]
-        if tag in INLINE:
+        if tag in _UNCLOSED:
+            in_control = not m["end"]
+        if tag in INLINE or tag in _UNCLOSED or tag in CONTROL_PARTS:
             continue
+        in_control = False
         close()
         if tag not in CONTAINERS:
             continue
@@ -145,7 +165,8 @@ def blocks(html: str) -> list[Block]:
         elif any(tag == t for t, *_ in stack):
             while stack.pop()[0] != tag:
                 pass
-    parts.append(html[at:])
+    if not in_control:
+        parts.append(html[at:])
     close()
     return found
 
