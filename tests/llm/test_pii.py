@@ -79,5 +79,12 @@ def test_weights_favour_labelers_that_agree():
     assert weights[0] > weights[2] and weights[1] > weights[2]
 
 
+def test_added_spans_share_no_characters(spark):
+    rows = [(1, 9, 0, 5, 0.9, "phone"), (1, 9, 4, 9, 0.8, "card"), (1, 9, 8, 12, 0.6, "ip"), (1, 9, 11, 15, 0.7, "ip"), (2, 9, 4, 9, 0.8, "card"), (2, 9, 4, 9, 0.8, "card"), (2, 9, 5, 9, 0.9, "ip")]
+    spans = spark.createDataFrame([(*r, 0) for r in rows], "id long, text_hash long, start long, end long, score double, kind string, strict int")
+    kept = sorted((r.id, r.start, r.end, r.kind) for r in pii._without_overlaps(spans).collect())
+    assert kept == [(1, 0, 5, "phone"), (1, 11, 15, "ip"), (2, 5, 9, "ip")]
+
+
 def test_empty_table(documents):
     assert pii.personal_data_counts(documents([])).count() == 0

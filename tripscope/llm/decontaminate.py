@@ -11,8 +11,11 @@ all items in a single pass over a text, and around their hits Myers' bit-paralle
 algorithm computes the distance. Items are handled in blocks of ``BLOCK_CHARS``
 characters, so workers hold no more than a block, however large the benchmark.
 
-Defined results: null texts match nothing; items under ``min_chars`` characters
-are left out, since ordinary text repeats them; repeated documents or items give
+Items under ``min_chars`` characters have no error budget and must occur as whole
+words, since ordinary text comes close to them by chance; items in scripts without
+spaces between words, such as Chinese, may also occur inside longer runs.
+
+Defined results: null texts, and items without letters or digits, match nothing; repeated documents or items give
 repeated results; other columns are ignored or pass through.
 """
 
@@ -33,9 +36,12 @@ from tripscope.sources.tables import read_table
 
 ERROR_RATE = 0.08
 MIN_CHARS = 32
+# Scripts written without spaces: Thai to Myanmar, kana, and Chinese characters.
+UNSPACED = "\u0e00-\u109f\u3040-\u30ff\u3400-\u9fff"
 BLOCK_CHARS = 1_000_000
 
 _OTHER = re.compile(r"[\W_]+")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 def normalized(text: str) -> str:
@@ -82,12 +88,21 @@ class Pattern:
         return least
 
 
+def _at_word_ends(text: str, start: int, end: int) -> bool:
+    """Whether a passage neither starts nor ends inside a word."""
+    return all(
+        not 0 < at < len(text) or " " in text[at - 1 : at + 1] or _UNSPACED.search(text, at - 1, at + 1) is not None
+        for at in (start, end)
+    )
+
+
 class Matcher:
     """All items of one block."""
 
-    def __init__(self, items: list[tuple], error_rate: float):
+    def __init__(self, items: list[tuple], error_rate: float, min_chars: int):
         self._ids = [i for i, _ in items]
-        self._patterns = [Pattern(t, int(len(t) * error_rate)) for _, t in items]
+        self._patterns = [Pattern(t, int(len(t) * error_rate) if len(t) >= min_chars else 0) for _, t in items]
+        self._whole_words = [len(t) < min_chars for _, t in items]
         pieces = defaultdict(list)
         for number, pattern in enumerate(self._patterns):
             for start, piece in pattern.pieces():
@@ -105,7 +120,8 @@ class Matcher:
         starts = defaultdict(set)
         for end, (length, places) in self._automaton.iter(text):
             for number, start in places:
-                starts[number].add(end + 1 - length - start)
+                if not self._whole_words[number] or _at_word_ends(text, end + 1 - length, end + 1):
+                    starts[number].add(end + 1 - length - start)
         for number, found in starts.items():
             pattern = self._patterns[number]
             least = min(map(pattern.distance, self._passages(text, sorted(found), pattern)))
@@ -129,18 +145,18 @@ class Matcher:
 
 def _blocks(benchmark: DataFrame, error_rate: float, min_chars: int, item_col: str, text_col: str):
     """One broadcast matcher factory per block of items."""
-    items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
+    items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     n = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     sc = benchmark.sparkSession.sparkContext
     for i in range(n):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i).collect()
-        block = tuple((r.item, t) for r in rows if len(t := normalized(r.text)) >= min_chars)
-        yield sc.broadcast((block, error_rate))
+        block = tuple((r.item, t) for r in rows if (t := normalized(r.text)))
+        yield sc.broadcast((block, error_rate, min_chars))
 
 
 @lru_cache(maxsize=1)
-def _matcher(block: tuple, error_rate: float) -> Matcher:
-    return Matcher(block, error_rate)
+def _matcher(block: tuple, error_rate: float, min_chars: int) -> Matcher:
+    return Matcher(block, error_rate, min_chars)
 
 
 def benchmark_matches(
@@ -148,8 +164,7 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item that it repeats: ``id_col``, ``item_col``, ``distance``."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, distance int"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, item string, distance int"
 
     def search(block):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +173,7 @@ def benchmark_matches(
                 rows = [(i, *m) for i, t in enumerate(b.column(1).to_pylist()) for m in matcher.matches(normalized(t))]
                 if rows:
                     at, found, distance = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at)), pa.array(found), pa.array(distance, pa.int32())], names=["id", "item", "distance"])
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at)), pa.array(found, pa.string()), pa.array(distance, pa.int32())], names=["id", "item", "distance"])
 
         return run
 
@@ -166,7 +181,7 @@ def benchmark_matches(
     for block in _blocks(benchmark, error_rate, min_chars, item_col, "text"):
         part = texts.mapInArrow(search(block), schema)
         found = part if found is None else found.unionByName(part)
-    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+    return found.select(F.col("id").alias(id_col), F.col("item").cast(benchmark.schema[item_col].dataType).alias(item_col), "distance")
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS, text_col: str = "text", item_col: str = "item_id") -> DataFrame:

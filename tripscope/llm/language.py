@@ -8,7 +8,8 @@ likelihood of all languages.
 
 The model is learnt from about ``docs_per_language`` documents per language (all
 if there are fewer), chosen by a hash of their id, and keeps at most ``entries`` words and as many
-sequences of each length per language, so its size does not depend on the data.
+sequences of each length per language, so its size does not depend on the data
+(``None`` keeps all).
 Every document is classified as a whole.
 
 Defined results: a text that is null or has no letter gets ``und`` and score 0;
@@ -51,7 +52,7 @@ class LanguageModel:
     table: np.ndarray
 
 
-def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entries: int = ENTRIES, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entries: int | None = ENTRIES, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn a model from the rows whose language is known."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
@@ -74,8 +75,9 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entri
         .agg(F.sum("count").alias("count"))
     )
     counts = words.select("lang", F.lit(0).alias("n"), "entry", "count").unionByName(sequences)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("count"), "entry")))
-    counts = written(ranked.where(F.col("rank") <= entries).select("lang", "n", "entry", "count"), "language_counts")
+    if entries is not None:
+        counts = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("count"), "entry"))).where(F.col("rank") <= entries)
+    counts = written(counts.select("lang", "n", "entry", "count"), "language_counts")
     totals = {(r.lang, r.n): r.total for r in counts.groupBy("lang", "n").agg(F.sum("count").alias("total")).collect()}
     languages = sorted({lang for lang, _ in totals})
     # An entry not met in a language counts as half an occurrence there.

@@ -7,7 +7,8 @@ of labelers vote for, against, or not at all: the format itself, gazetteers of
 endings, issuer digits and reserved numbers, and the words just before. How
 reliable each labeler is follows from how they agree, by expectation
 maximisation, and the votes so weighted train a logistic regression over votes
-and shape that decides which candidates join the spans.
+and shape that decides which candidates join the spans. Of two added spans that share
+characters, the likelier one stays.
 
 All work on texts is done by Spark's own expressions. Expectation maximisation
 sees only how often each combination of votes occurs. The patterns run in linear
@@ -176,6 +177,19 @@ def _span_score(spans: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum((features[f] * float(c) for f, c in zip(FEATURES, fitted.coefficients)), F.lit(float(fitted.intercept)))))
 
 
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Go through each text's spans in order, and of two that share characters keep the one with the higher ``score``."""
+    in_order = spans.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end", "score", "kind", "strict"))).alias("all"))
+
+    def add(kept: Column, span: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        replaced = F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(span))
+        return F.when((F.size(kept) == 0) | (last["end"] <= span["start"]), F.concat(kept, F.array(span))).when(span["score"] > last["score"], replaced).otherwise(kept)
+
+    kept = F.aggregate("all", F.slice("all", 1, 0), add)
+    return in_order.select("id", "text_hash", F.explode(kept).alias("s")).select("id", "text_hash", "s.kind", "s.strict", "s.start", "s.end")
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id with ``spans``: an array of ``kind_no``, ``start``, ``end``, ``kind`` and ``strict``, in that order."""
     spans = written(_judged(_found_spans(docs, id_col, text_col)), "personal_data_spans")
@@ -183,10 +197,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     strict = spans.where("strict = 1")
     near = strict.select("id", "text_hash", F.col("start").alias("s"), F.col("end").alias("e"))
     clash = F.col("c.id").eqNullSafe(F.col("n.id")) & (F.col("c.text_hash") == F.col("n.text_hash")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end"))
-    added = spans.where("strict = 0").where(score >= 0.5).alias("c").join(near.alias("n"), clash, "left_anti")
+    likely = spans.where("strict = 0").withColumn("score", score).where("score >= 0.5")
+    added = _without_overlaps(likely.alias("c").join(near.alias("n"), clash, "left_anti"))
     kind_no = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     per_text = (
-        strict.unionByName(added)
+        strict.select("id", "text_hash", "kind", "strict", "start", "end").unionByName(added)
         .groupBy(F.col("id").alias("span_id"), F.col("text_hash").alias("span_hash"))
         .agg(F.sort_array(F.collect_list(F.struct(kind_no.alias("kind_no"), "start", "end", "kind", (F.col("strict") == 1).alias("strict")))).alias("spans"))
     )
