@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripscope import workspace
-from tripscope.plans import activity, demand, fares, features, geo, payments, quality, travel
+from tripscope.plans import activity, areas, demand, fares, features, geo, overlaps, payments, quality, travel
 from tripscope.plans.landing import resume_load
 from tripscope.schemas import KIND_FARE, KIND_TRIP
 from tripscope.sources import sinks, tables
@@ -91,6 +91,10 @@ ANALYSES: dict[str, Analysis] = {
     "driver_shift_summary": lambda t, f: activity.driver_shift_summary(activity.driver_shifts(t)),
     "driver_shift_earnings": activity.driver_shift_earnings,
     "fleet_occupancy": lambda t, f: activity.fleet_occupancy(t),
+    "overlapping_trips": lambda t, f: overlaps.overlapping_trips(t),
+    "match_misspelt_keys": overlaps.match_misspelt_keys,
+    "pickup_zones": lambda t, f: areas.pickup_zones(t),
+    "adaptive_density": lambda t, f: areas.adaptive_density(t),
     "derive_trip_features": lambda t, f: features.derive_trip_features(t),
 }
 
