@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripscope.functions import expressions as X
 from tripscope.operators import sampling
@@ -99,8 +100,6 @@ def test_csv_readers_follow_spark_defaults(spark):
     _write(folder, "b.csv", "a,b,t\nzz,y,bad\n3\n")
     _write(folder, "a.csv", "b, a, t\n1,x,2013-01-01 00:00:00\n")
     _write(folder, "n.txt", "not csv\n")
-    from pyspark.sql import types as T
-
     typed = csv_files.read_csv(spark, os.path.join(folder, "b.csv"), T._parse_datatype_string(schema))
     assert [tuple(r) for r in typed.collect()] == [(None, "y", None), (3, None, None)]
     untyped = csv_files.read_csv(spark, os.path.join(folder, "a.csv"))
@@ -121,16 +120,40 @@ def test_per_file_conversion_keeps_dotted_names_and_rejects_clashes(spark):
     folder = tempfile.mkdtemp(prefix="csv-dots-")
     _write(folder, "a.1.csv", "x\n1\n")
     _write(folder, "a.2.csv", "x\n2\n")
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("x", T.IntegerType())])
     out = tempfile.mkdtemp(prefix="csv-out-")
     paths = csv_files.convert_files(spark, [os.path.join(folder, "a.1.csv"), os.path.join(folder, "a.2.csv")], schema, out)
-    assert sorted(os.path.basename(p) for p in paths) == ["a.1", "a.2"]
+    assert sorted(os.path.basename(p) for p in paths) == ["dataset=a.1", "dataset=a.2"]
+    assert [[r.x for r in spark.read.parquet(p).collect()] for p in paths] == [[1], [2]]
     with pytest.raises(ValueError):
         csv_files.convert_files(spark, [os.path.join(folder, "a.1.csv"), os.path.join(folder, "a.1.csv")], schema, out)
 
 
+def test_many_files_are_converted_in_one_job(spark):
+    folder, out = tempfile.mkdtemp(prefix="csv-many-"), tempfile.mkdtemp(prefix="csv-out-")
+    schema = T.StructType([T.StructField("x", T.IntegerType())])
+    names = ["2013", "a b", "50%", "k=v", "a+b", "größe", *(f"f{i}" for i in range(20))]
+    for i, name in enumerate(names):
+        _write(folder, f"{name}.csv", f"x\n{i}\n{i}\n")
+
+    def jobs_and_paths(group, paths):
+        spark.sparkContext.setJobGroup(group, group)
+        found = csv_files.convert_files(spark, paths, schema, out)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return jobs, found
+
+    paths = [os.path.join(folder, f"{name}.csv") for name in names]
+    one, _ = jobs_and_paths("one file", paths[:1])
+    every, targets = jobs_and_paths("all files", paths)
+    assert every == one
+    assert [[r.x for r in spark.read.parquet(p).collect()] for p in targets] == [[i, i] for i in range(len(names))]
+    # Other datasets stay; a file that lost its rows leaves an empty one.
+    _write(folder, "f0.csv", "x\n")
+    (emptied,) = csv_files.convert_files(spark, [os.path.join(folder, "f0.csv")], schema, out)
+    assert spark.read.parquet(emptied).isEmpty() and spark.read.parquet(out).count() == 2 * len(names) - 2
+
+
 def test_overwrite_refuses_to_delete_its_input(spark, small_dir):
     out = tempfile.mkdtemp(prefix="self-")
     sinks.write_parquet(tables.trips(spark, small_dir), out)

@@ -18,17 +18,21 @@ driver, never their contents.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from pathlib import PurePath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripscope.sources import sinks
 
 # Text layout of timestamps in the landed CSV files.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Partition column that names the file a converted row came from.
+DATASET = "dataset"
 
 PathLike = str | os.PathLike
 
@@ -141,23 +145,42 @@ def convert_file(spark: SparkSession, path: PathLike, schema: T.StructType, targ
     return sinks.write_parquet(read_csv(spark, path, schema), _path(target))
 
 
+def _convert_each(spark: SparkSession, paths: list[str], stems: list[str], schema: T.StructType, root: str) -> list[str]:
+    """All files in one partitioned write; files without data lines get an empty dataset of their own."""
+    with_rows = Observation()
+    # Spark reports names with blanks and percent signs encoded, but plus signs as they are.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(name, r"\.csv$", "")
+    rows = _reader(spark, schema).csv(paths).withColumn(DATASET, stem).observe(with_rows, F.collect_set(DATASET).alias("stems"))
+    sinks.write_parquet(rows, root, partition_by=[DATASET], dynamic_partitions=True)
+    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    targets = {s: f"{root}/{folder(DATASET, s)}" for s in stems}
+    for s in set(stems) - set(with_rows.get["stems"]):
+        sinks.write_parquet(spark.createDataFrame([], schema), targets[s])
+    return list(targets.values())
+
+
 def convert_files(
     spark: SparkSession, paths: Sequence[PathLike], schema: T.StructType, target: PathLike, merge: bool = False
 ) -> list[str]:
-    """CSV files to Parquet: one dataset each at ``target/<stem>``, or one merged dataset at ``target``.
+    """CSV files to Parquet: one dataset each at ``target/dataset=<stem>``, or one merged dataset at ``target``.
 
-    Per-file names keep every dot but the extension's, and two files mapping to
-    one name are rejected before anything is written.
+    Files of any number are converted in one job. Each dataset replaces the earlier one of its name only, and all
+    can be read at once from ``target``, with their names in the column ``dataset``. Names
+    keep every dot but the extension's, and two files mapping to one name are rejected
+    before anything is written.
     """
     root = _path(target).rstrip("/")
     plain = [_path(p) for p in paths]
     if merge:
         return [sinks.write_parquet(read_csv_many(spark, plain, schema, merge=True), root)]
     stems = [dataset_stem(p) for p in plain]
-    clashes = sorted({s for s in stems if stems.count(s) > 1})
+    clashes = sorted(s for s, n in Counter(stems).items() if n > 1)
     if clashes:
         raise ValueError(f"files map to the same dataset name: {clashes}")
-    return [convert_file(spark, p, schema, f"{root}/{s}") for p, s in zip(plain, stems)]
+    if DATASET in schema.names:
+        raise ValueError(f"a column named {DATASET} clashes with the names of the datasets")
+    return _convert_each(spark, plain, stems, schema, root)
 
 
 def convert_dir(
