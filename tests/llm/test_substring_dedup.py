@@ -45,6 +45,15 @@ def test_equal_to_counting_every_string(documents, monkeypatch, length, gram, cr
     assert {i: (a, b, c, bytes(k)) for i, (a, b, c, k) in got.items()} == {i: w for (i, _), w in zip(rows, want)}
 
 
+def test_long_stretches_and_rows_repeated_whole(documents):
+    """A text longer than the usual stretch, in one piece and with every bucket crowded; two rows alike in id and text."""
+    rnd = random.Random(3)
+    passage, long = "".join(rnd.choices("abcdefgh ", k=90)), "".join(rnd.choices("xyzuvwrst ", k=substring_dedup.STRETCH + 5000))
+    rows = [(1, long + passage), (2, passage + "end"), (3, passage), (4, "twice the same " * 3), (4, "twice the same " * 3)]
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.without_repeats(documents(rows), 25, 8, 1, 2 * substring_dedup.STRETCH).collect())
+    assert got == sorted((i, *w) for (i, _), w in zip(rows, _plain([t.encode() for _, t in rows], 25)))
+
+
 def test_production_length_and_empty_table(documents):
     rnd = random.Random(1)
     passage = "".join(rnd.choices("abcdefgh ", k=260))

@@ -226,17 +226,17 @@ def repeated_ranges(
     in_buckets = texts.mapInArrow(over_texts(runs, ["key", "start", "left", "run"]), f"{columns}, key long, start long, left long, run binary")
     found = in_buckets.repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"{columns}, start long, stop long")
     if any_crowded:
-        found = found.unionByName(_crowded_ranges(texts, over_texts, shared, length, columns))
+        found = found.unionByName(_crowded_ranges(texts, over_texts, shared, length, stretch, columns))
     return found
 
 
-def _crowded_ranges(texts: DataFrame, over_texts: Callable, shared, length: int, columns: str) -> DataFrame:
+def _crowded_ranges(texts: DataFrame, over_texts: Callable, shared, length: int, stretch: int, columns: str) -> DataFrame:
     """Ranges of the repeated strings in crowded buckets, counted string by string."""
     rolling = []
 
     def strings(at, piece, first, stop, sample, key):
         if not rolling:
-            rolling.extend(_Rolling(p, STRETCH + length) for p in _PRIMES)
+            rolling.extend(_Rolling(p, stretch + length) for p in _PRIMES)
         pick = _marked(shared.value[1], key)
         if not pick.any():
             return [np.zeros(0, np.int64)] * 3
