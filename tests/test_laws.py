@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tripscope.functions import expressions as X
 from tripscope.operators import sampling
-from tripscope.plans import landing, travel
+from tripscope.plans import fares, landing, travel
 from tripscope.schemas import FARE_SCHEMA, LOAD_LOG_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
 from tripscope.sources import csv_files, sinks, tables
 from tripscope.sources import landing as lines_parser
@@ -154,6 +154,21 @@ def test_many_files_are_converted_in_one_job(spark):
     assert spark.read.parquet(emptied).isEmpty() and spark.read.parquet(out).count() == 2 * len(names) - 2
 
 
+JOBS_WITH_TARGET = [
+    landing.ingest_trip_shards_job, landing.ingest_fare_shards_validated_job, landing.convert_shards_each_job, landing.convert_shards_capped_job,
+    landing.upsert_fares_by_trip_key_job, landing.partition_history_by_month_job, fares.trips_with_fares_job,
+]
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_TARGET, ids=lambda job: job.__name__)
+def test_a_job_run_again_replaces_its_target(spark, small_dir, tmp_path, job):
+    target = str(tmp_path / "out")
+    first = _multiset(job(spark, small_dir, target=target))
+    files = sum(len(names) for _, _, names in os.walk(target))
+    assert first and _multiset(job(spark, small_dir, target=target)) == first
+    assert sum(len(names) for _, _, names in os.walk(target)) == files
+
+
 def test_overwrite_refuses_to_delete_its_input(spark, small_dir):
     out = tempfile.mkdtemp(prefix="self-")
     sinks.write_parquet(tables.trips(spark, small_dir), out)

@@ -325,30 +325,39 @@ def prepare_datasets_to(
 
 
 # ---------------------------------------------------------------- jobs over a data folder
+#
+# Jobs that write take a ``target`` folder, which they replace; without one, each run
+# writes to a folder of its own.
 
 
-def ingest_trip_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_shards_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, workspace.run_dir(spark, "trips_ingested"))
+def ingest_trip_shards_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the landed trip files into one dataset."""
+    return ingest_shards_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, target or workspace.run_dir(spark, "trips_ingested"))
 
 
-def ingest_fare_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_shards_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, workspace.run_dir(spark, "fares_ingested"))
+def ingest_fare_shards_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the landed fare files into one dataset."""
+    return ingest_shards_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, target or workspace.run_dir(spark, "fares_ingested"))
 
 
-def ingest_trip_shards_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_ingest_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, workspace.run_dir(spark, "trips_validated"))
+def ingest_trip_shards_validated_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the well-formed lines of the landed trip files; malformed ones go into quarantine beside them."""
+    return validated_ingest_to(tables.landed_trip_lines(spark, data_dir), KIND_TRIP, target or workspace.run_dir(spark, "trips_validated"))
 
 
-def ingest_fare_shards_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_ingest_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, workspace.run_dir(spark, "fares_validated"))
+def ingest_fare_shards_validated_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the well-formed lines of the landed fare files; malformed ones go into quarantine beside them."""
+    return validated_ingest_to(tables.landed_fare_lines(spark, data_dir), KIND_FARE, target or workspace.run_dir(spark, "fares_validated"))
 
 
-def convert_shards_each_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return convert_shards_each_to(tables.landed_trip_lines(spark, data_dir), workspace.run_dir(spark, "trip_files_each"))
+def convert_shards_each_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Convert each landed trip file into a dataset of its own; other datasets at the target stay."""
+    return convert_shards_each_to(tables.landed_trip_lines(spark, data_dir), target or workspace.run_dir(spark, "trip_files_each"))
 
 
-def convert_shards_capped_job(spark: SparkSession, data_dir: str, cap: int | None = CAPPED_FILES) -> DataFrame:
-    return convert_shards_capped_to(tables.landed_trip_lines(spark, data_dir), workspace.run_dir(spark, "trip_files_capped"), cap)
+def convert_shards_capped_job(spark: SparkSession, data_dir: str, cap: int | None = CAPPED_FILES, target: str | None = None) -> DataFrame:
+    """Convert the first ``cap`` landed trip files, by name, into one dataset."""
+    return convert_shards_capped_to(tables.landed_trip_lines(spark, data_dir), target or workspace.run_dir(spark, "trip_files_capped"), cap)
 
 
 def list_landed_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,16 +392,18 @@ def resume_fare_load_job(spark: SparkSession, data_dir: str, store: str | None =
     return resume_load(tables.fares(spark, data_dir), lines, log, KIND_FARE, store or workspace.run_dir(spark, "fare_loads"))
 
 
-def upsert_trips_by_trip_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_trips_by_trip_key_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed trips into the trip history."""
     landed = landing.valid_rows(tables.landed_trip_lines(spark, data_dir), TRIP_FIELDS, keep=("shard", "line_no", "landed_at"))
     merged = upsert_by_trip_key(tables.trips(spark, data_dir), landed, list(TRIP_COLUMNS))
-    return sinks.write_and_read(merged, workspace.run_dir(spark, "trip_history_merged"))
+    return sinks.write_and_read(merged, target or workspace.run_dir(spark, "trip_history_merged"))
 
 
-def upsert_fares_by_trip_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_fares_by_trip_key_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed fares into the fare history."""
     landed = landing.valid_rows(tables.landed_fare_lines(spark, data_dir), FARE_FIELDS, keep=("shard", "line_no", "landed_at"))
     merged = upsert_by_trip_key(tables.fares(spark, data_dir), landed, list(FARE_COLUMNS))
-    return sinks.write_and_read(merged, workspace.run_dir(spark, "fare_history_merged"))
+    return sinks.write_and_read(merged, target or workspace.run_dir(spark, "fare_history_merged"))
 
 
 def build_enriched_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -404,13 +415,15 @@ def build_enriched_history_job(spark: SparkSession, data_dir: str, target: str |
     )
 
 
-def partition_history_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partition_by_month_to(tables.trips(spark, data_dir), workspace.run_dir(spark, "trip_history_by_month"))
+def partition_history_by_month_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the trip history by month."""
+    return partition_by_month_to(tables.trips(spark, data_dir), target or workspace.run_dir(spark, "trip_history_by_month"))
 
 
-def prepare_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_datasets_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Convert all landed trips and fares, and sample both."""
     return prepare_datasets_to(
-        tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir), workspace.run_dir(spark, "prepared")
+        tables.landed_trip_lines(spark, data_dir), tables.landed_fare_lines(spark, data_dir), target or workspace.run_dir(spark, "prepared")
     )
 
 
@@ -422,9 +435,9 @@ def sample_trips_bernoulli_job(
     return sinks.write_and_read(sample, target or workspace.run_dir(spark, "trip_sample"))
 
 
-def sample_pairs_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_pairs_by_key_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the keyed trip and fare samples; returns the trip sample."""
-    root = workspace.run_dir(spark, "keyed_sample")
+    root = target or workspace.run_dir(spark, "keyed_sample")
     sinks.write_parquet(sampling.keyed_sample(tables.fares(spark, data_dir)), f"{root}/fares")
     return sinks.write_and_read(sampling.keyed_sample(tables.trips(spark, data_dir)), f"{root}/trips")
 
