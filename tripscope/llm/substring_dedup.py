@@ -244,8 +244,12 @@ def _crowded_ranges(texts: DataFrame, over_texts: Callable, shared, length: int,
         return [at + np.flatnonzero(inside), *(r.hashes(piece.astype(np.uint64), length)[inside].view(np.int64) for r in rolling)]
 
     each = texts.mapInArrow(over_texts(strings, ["start", "h1", "h2"]), f"{columns}, start long, h1 long, h2 long")
-    twice = each.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
-    return each.join(twice, ["h1", "h2"]).select("id", "text_hash", "start", (F.col("start") + length).alias("stop"))
+    # A very common string is spread over parts; a bit mask says in which of them it occurs.
+    each = each.withColumn("part", F.pmod(F.xxhash64("id", "start"), F.lit(64)).cast("int"))
+    counts = each.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda part: F.getbit("parts", part) == 1)
+    twice = counts.where("n > 1").select("h1", "h2", F.explode(used).alias("part"))
+    return each.join(twice, ["h1", "h2", "part"]).select("id", "text_hash", "start", (F.col("start") + length).alias("stop"))
 
 
 def without_repeats(
