@@ -88,14 +88,3 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
 def typed_fields(fields: Column, layout: Sequence[tuple[str, T.DataType]]) -> list[Column]:
     """One typed, named column per entry of ``layout``, bound by position."""
     return [parse_value(raw_field(fields, i), dtype).alias(name) for i, (name, dtype) in enumerate(layout)]
-
-
-def unparsable_fields(fields: Column, layout: Sequence[tuple[str, T.DataType]]) -> list[tuple[str, Column]]:
-    """Per column, a flag that is true when its field is present but does not parse."""
-    flags = []
-    for i, (name, dtype) in enumerate(layout):
-        if isinstance(dtype, T.StringType):
-            continue
-        text = raw_field(fields, i)
-        flags.append((name, text.isNotNull() & parse_value(text, dtype).isNull()))
-    return flags

@@ -89,11 +89,6 @@ def quarantine(lines: DataFrame, layout: Layout) -> DataFrame:
     return checked.where(~F.col("is_valid")).select("shard", "line_no", "line", "reason")
 
 
-def parse_trip_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Landed trip lines as the 14 typed trip columns."""
-    return parse_lines(lines, TRIP_FIELDS, keep)
-
-
 def parse_fare_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Landed fare lines as the 11 typed fare columns."""
     return parse_lines(lines, FARE_FIELDS, keep)
