@@ -2,8 +2,9 @@
 
 The landing folder holds one Parquet file per landed CSV file, with the text
 lines as rows (``shard``, ``line_no``, ``line``, ``landed_at``). Spark's file
-source picks files up in arrival (modification time) order; ``files_per_trigger``
-bounds how many one micro-batch takes. Progress lives in a checkpoint folder,
+source picks files up in arrival (modification time) order. A micro-batch takes the
+files that have piled up, up to ``BATCH_BYTES`` of them or ``files_per_trigger``
+files if given, so its fixed costs are not paid for every file. Progress lives in a checkpoint folder,
 so a stopped job resumes where it left off and no file is lost or repeated.
 
 * :func:`stream_shards` appends typed rows to a Parquet table through the
@@ -33,15 +34,14 @@ from tripscope.sources import landing, sinks
 # How far a landed pickup may lie behind the latest one: files hold a month of
 # pickups and rows up to 40 days older, and a file may itself land days late.
 MAX_DELAY = "100 days"
+# Size of the landed files that one micro-batch takes.
+BATCH_BYTES = 256 * 1024**2
 
 
-def landed_line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of landed lines, one micro-batch per ``files_per_trigger`` files."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def landed_line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed lines, one micro-batch per ``files_per_trigger`` files or else ``BATCH_BYTES``."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(LANDED_SCHEMA).option(*limit).parquet(folder)
 
 
 def event_instant(ntz: Column) -> Column:
@@ -186,7 +186,7 @@ def stream_match_fares_to_trips(
     table: str,
     checkpoint: str,
     max_delay: str = MAX_DELAY,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pair landed fares with landed trips of the same trip key, each pair emitted once.
 
