@@ -34,3 +34,11 @@ def test_fares_meet_trips_in_few_batches(spark, tmp_path):
     pairs = landed_streams.stream_match_fares_to_trips(spark, trips, fares, str(tmp_path / "table"), str(tmp_path / "progress"))
     assert sorted(r.medallion for r in pairs.collect()) == [f"CAB{n}" for n in range(5)]
     assert _batches(tmp_path / "progress") <= 2
+
+
+def test_payment_summary_reads_each_file_once(spark, tmp_path):
+    pays = [["CRD", "CSH"], ["CRD"], ["CRD"], []]
+    fares = _land(spark, tmp_path / "fares", [[FARE.format(n=n, t="2013-12-01 08:00:00", pay=p) for n, p in enumerate(of_file)] for of_file in pays])
+    shares = landed_streams.stream_payment_summary(spark, fares, str(tmp_path / "result"), str(tmp_path / "progress"))
+    assert sorted(map(tuple, shares.collect())) == [("CRD", 3, 12.0, 75.0), ("CSH", 1, 12.0, 25.0)]
+    assert _batches(tmp_path / "progress") == 1

@@ -23,7 +23,7 @@ so a stopped job resumes where it left off and no file is lost or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,11 +90,12 @@ def stream_trips_by_month(spark: SparkSession, folder: str, result: str, checkpo
 
 
 def _with_share(batch: DataFrame) -> DataFrame:
-    total = batch.agg(F.sum("count")).scalar()
+    # Over the few groups, in the same pass: a second use of the batch would compute it again from its files.
+    total = F.sum("count").over(Window.partitionBy())
     return batch.select("payment_type", "count", "avg_total", (F.lit(100.0) * F.col("count") / total).alias("share_pct"))
 
 
-def stream_payment_summary(spark: SparkSession, folder: str, result: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_payment_summary(spark: SparkSession, folder: str, result: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running rows, mean total and share per payment type as fare files land."""
     rows = landing.parse_lines(landed_line_stream(spark, folder, files_per_trigger), FARE_FIELDS)
     grouped = rows.groupBy("payment_type").agg(F.count(F.lit(1)).alias("count"), F.avg("total_amount").alias("avg_total"))
