@@ -42,3 +42,11 @@ def test_payment_summary_reads_each_file_once(spark, tmp_path):
     shares = landed_streams.stream_payment_summary(spark, fares, str(tmp_path / "result"), str(tmp_path / "progress"))
     assert sorted(map(tuple, shares.collect())) == [("CRD", 3, 12.0, 75.0), ("CSH", 1, 12.0, 25.0)]
     assert _batches(tmp_path / "progress") == 1
+
+
+def test_months_are_counted_in_one_batch(spark, tmp_path):
+    times = ["2013-12-01 08:00:00", "2014-01-01 08:00:00", "2013-12-02 08:00:00"]
+    trips = _land(spark, tmp_path / "trips", [[TRIP.format(n=n, t=t)] for n, t in enumerate(times)])
+    months = landed_streams.stream_trips_by_month(spark, trips, str(tmp_path / "result"), str(tmp_path / "progress"))
+    assert sorted(map(tuple, months.collect())) == [(2013, 12, 2), (2014, 1, 1)]
+    assert _batches(tmp_path / "progress") == 1

@@ -62,7 +62,7 @@ def _layout(kind: str):
     return TRIP_FIELDS if kind == "trip" else FARE_FIELDS
 
 
-def stream_shards(spark: SparkSession, folder: str, kind: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_shards(spark: SparkSession, folder: str, kind: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parse every landed file into typed rows appended to the Parquet ``table``; returns the table."""
     layout = _layout(kind)
     rows = landing.parse_lines(landed_line_stream(spark, folder, files_per_trigger), layout)
@@ -79,7 +79,7 @@ def _snapshot_writer(target: str, finish=None):
     return write
 
 
-def stream_trips_by_month(spark: SparkSession, folder: str, result: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_trips_by_month(spark: SparkSession, folder: str, result: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running trips per pickup (year, month), every row counted however late."""
     rows = landing.parse_lines(landed_line_stream(spark, folder, files_per_trigger), TRIP_FIELDS)
     counts = rows.groupBy(X.year_of("pickup_datetime").alias("year"), X.month_of("pickup_datetime").alias("month")).agg(
