@@ -50,3 +50,16 @@ def test_months_are_counted_in_one_batch(spark, tmp_path):
     months = landed_streams.stream_trips_by_month(spark, trips, str(tmp_path / "result"), str(tmp_path / "progress"))
     assert sorted(map(tuple, months.collect())) == [(2013, 12, 2), (2014, 1, 1)]
     assert _batches(tmp_path / "progress") == 1
+
+
+def test_late_rows_go_by_the_files_before_them(spark, tmp_path):
+    hours = [["08:10", "05:00"], ["07:30", "06:59", "10:20"], ["08:59", "09:00", "10:00"], [], ["08:30", "12:00"]]
+    trips = _land(spark, tmp_path / "trips", [[TRIP.format(n=n, t=f"2013-12-01 {h}:00") for n, h in enumerate(of_file)] for of_file in hours])
+    expected = {5: 1, 7: 1, 8: 1, 9: 1, 10: 2, 12: 1}
+    for files, batches in ((None, 1), (2, 3), (1, 5)):
+        run = tmp_path / f"run_{files}"
+        counted = landed_streams.stream_pickups_by_hour(spark, trips, str(run / "state"), str(run / "progress"), files_per_trigger=files)
+        assert {r.window_start.hour: r.trips for r in counted.collect()} == expected
+        assert _batches(run / "progress") == batches
+        emitted = [(r.window_start.hour, r.trips) for r in spark.read.parquet(str(run / "state" / "emitted")).collect()]
+        assert sorted(emitted) == [(h, n) for h, n in expected.items() if h < 11]

@@ -108,8 +108,12 @@ def _ntz(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+# When a row's file arrived, and which it is: the order in which files count.
+_FILE = ("_arrived", "_file")
+
+
 class _HourlyWatermarkCounter:
-    """Per micro-batch: drop late rows, add hourly counts, advance the watermark, emit closed hours."""
+    """Per micro-batch: drop each file's late rows, add hourly counts, advance the watermark, emit closed hours."""
 
     def __init__(self, state_dir: str, delay_secs: int):
         self.state_dir = state_dir
@@ -132,19 +136,26 @@ class _HourlyWatermarkCounter:
         prev_max = prev_clock.first()["max_pickup"] if prev_clock is not None else None
         prev_windows = self._read(spark, "windows", batch_id - 1, window_schema) if batch_id > 0 else None
 
-        rows = landing.valid_rows(batch, TRIP_FIELDS, keep=()).where(F.col("pickup_datetime").isNotNull())
-        rows = rows.select("pickup_datetime", X.hour_start("pickup_datetime").alias("window_start"))
+        rows = landing.valid_rows(batch, TRIP_FIELDS, keep=_FILE).where(F.col("pickup_datetime").isNotNull())
+        hourly = rows.groupBy(*_FILE, X.hour_start("pickup_datetime").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("trips"), F.max("pickup_datetime").alias("latest")
+        )
+        # Written once: everything else comes from these few rows per file.
+        hourly = sinks.write_and_read(hourly, self._snap("hourly", batch_id))
+        # One row per file of the batch, each with the latest pickup of all files before it.
+        earlier = Window.orderBy(*_FILE).rowsBetween(Window.unboundedPreceding, -1)
+        files = hourly.groupBy(*_FILE).agg(F.max("latest").alias("latest"))
+        before = F.max("latest").over(earlier)
         if prev_max is not None:
-            watermark = _ntz(prev_max) - F.expr(f"INTERVAL {self.delay_secs} SECONDS")
-            counted = rows.where(_hour_later(F.col("window_start")) > watermark)
-        else:
-            counted = rows
-        fresh = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("trips"))
+            before = F.greatest(before, _ntz(prev_max))
+        watermarks = files.select(*_FILE, (before - F.expr(f"INTERVAL {self.delay_secs} SECONDS")).alias("watermark"))
+        in_time = F.col("watermark").isNull() | (_hour_later(F.col("window_start")) > F.col("watermark"))
+        fresh = hourly.join(watermarks, list(_FILE)).where(in_time).select("window_start", "trips")
         merged = fresh if prev_windows is None else prev_windows.unionByName(fresh)
         windows = merged.groupBy("window_start").agg(F.sum("trips").cast("bigint").alias("trips"))
         windows.write.mode("overwrite").parquet(self._snap("windows", batch_id))
 
-        seen = rows.agg(F.max("pickup_datetime").alias("m")).first()["m"]
+        seen = hourly.agg(F.max("latest").alias("m")).first()["m"]
         new_max = max([v for v in (prev_max, seen) if v is not None], default=None)
         spark.createDataFrame([(new_max,)], clock_schema).write.mode("overwrite").parquet(self._snap("clock", batch_id))
 
@@ -160,7 +171,7 @@ class _HourlyWatermarkCounter:
 
 
 def stream_pickups_by_hour(
-    spark: SparkSession, folder: str, state_dir: str, checkpoint: str, delay_secs: int = 3600, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, state_dir: str, checkpoint: str, delay_secs: int = 3600, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Trips per clock hour of pickup, dropping rows whose hour ended before the watermark.
 
@@ -169,7 +180,8 @@ def stream_pickups_by_hour(
     hour ends after it. ``emitted/`` receives each hour once, when the watermark
     passes its end; the returned table has every hour with a counted row.
     """
-    stream = landed_line_stream(spark, folder, files_per_trigger)
+    file = (F.col("_metadata.file_modification_time").alias("_arrived"), F.col("_metadata.file_path").alias("_file"))
+    stream = landed_line_stream(spark, folder, files_per_trigger).select("*", *file)
     _run(stream.writeStream.foreachBatch(_HourlyWatermarkCounter(state_dir, delay_secs)), checkpoint)
     window_schema = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("trips", T.LongType())])
     latest = spark.read.schema(window_schema.add("batch", T.LongType())).parquet(f"{state_dir}/windows")
