@@ -76,3 +76,17 @@ def test_stored_trips(spark, small_dir, odd_dir):
                 if two[3] - one[3] > timedelta(minutes=5):
                     break
                 assert not _can_share(one, two)
+
+
+def test_copies_of_a_trip_carry_one_cell_number(spark):
+    riders = pooling._riders(spark.createDataFrame([], SCHEMA))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = pooling._possible_pairs(riders)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "cell" in join and "_cell" not in join

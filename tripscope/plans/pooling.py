@@ -68,20 +68,22 @@ def _possible_pairs(riders: DataFrame) -> DataFrame:
     """All pairs that could share a cab, each once, among trips that found no partner in their own cell.
 
     One side lies in one large cell per trip, the other in all that its surroundings touch. That other side leaves out
-    parties of three, which cannot share with each other; of the rest few are left in any place.
+    parties of three, which cannot share with each other; of the rest few are left in any place. A cell is
+    known by a hash of its place, since the distances are compared anyway.
     """
     sizes = {"at": (4 * CLOSE_SECS, CLOSE_SECS), **{c: (5 * CLOSE_DEGREES, 1.01 * CLOSE_DEGREES) for c in _POSITION}}
-    cells = [f"{c}_cell" for c in sizes]
-    left = riders.withColumns({f"{c}_cell": F.floor(F.col(c) / size) for c, (size, _) in sizes.items()})
+    cell = F.xxhash64(*[f"{c}_cell" for c in sizes]).alias("cell")
+    left = riders.withColumns({f"{c}_cell": F.floor(F.col(c) / size) for c, (size, _) in sizes.items()}).select(*riders.columns, cell)
     right = riders.where("riders < 3")
     for c, (size, reach) in sizes.items():
         touched = F.array_distinct(F.array(F.floor((F.col(c) - reach) / size), F.floor((F.col(c) + reach) / size)))
         right = right.withColumn(f"{c}_cell", F.explode(touched))
+    right = right.select(*riders.columns, cell)
     close = (F.col("l.riders") + F.col("r.riders") <= SEATS) & ((F.col("l.riders") == 3) | (F.col("l.id") < F.col("r.id")))
     close = close & (F.abs(F.col("l.at") - F.col("r.at")) <= CLOSE_SECS)
     for c in _POSITION:
         close = close & (F.abs(F.col(f"l.{c}") - F.col(f"r.{c}")) <= CLOSE_DEGREES)
-    return left.alias("l").join(right.alias("r"), cells).where(close).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    return left.alias("l").join(right.alias("r"), "cell").where(close).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
 
 
 def _without(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
